@@ -59,21 +59,30 @@ def running_sum(
     return df.withColumn(out_col, F.sum(value_col).over(w))
 
 
-def value_ranks(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """Distinct non-NULL values per group with ``_cnt`` and zero-based rank span ``[_lo, _hi)``."""
-    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_cnt"))
+def value_ranks(df: DataFrame, value: str, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+    """Distinct non-NULL values per group with ``_cnt`` and zero-based rank span ``[_lo, _hi)``.
+
+    ``weight`` names a column of row multiplicities when ``df`` is already counted.
+    """
+    size = F.sum(weight) if weight else F.count(F.lit(1))
+    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(size.alias("_cnt"))
     ranked = running_sum(counts, by, [value], "_cnt", "_hi")
     return ranked.withColumn("_lo", F.col("_hi") - F.col("_cnt"))
 
 
-def exact_percentiles(df: DataFrame, value: str, probs: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
+def exact_percentiles(
+    df: DataFrame, value: str, probs: Mapping[str, float], by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """Per group, the percentile at position ``p * (n - 1)`` of the sorted values, linearly interpolated.
 
     Returns one row per group with ``n`` and one column per entry of ``probs``.
+    ``weight`` names a multiplicity column when the rows are already value counts.
     """
-    ranked = value_ranks(df, value, by)
+    ranked = value_ranks(df, value, by, weight)
     if by:
-        joined = ranked.join(ranked.groupBy(*by).agg(F.sum("_cnt").alias("n")), list(by), "inner")
+        # The ranks are already partitioned by group, so the group size is a window
+        # over the same partitioning (no extra shuffle); NULL group keys stay groups.
+        joined = ranked.withColumn("n", F.sum("_cnt").over(Window.partitionBy(*by)))
     else:
         # One group: its size is a single number, taken to the driver as a literal.
         total = ranked.agg(F.sum("_cnt")).first()[0] or 0
