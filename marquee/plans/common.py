@@ -77,17 +77,22 @@ def dataset_tag(data_dir: str) -> str:
 
 
 def output_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Fixed location of a job's output table for one input folder (rewritten on each run)."""
-    return work_path(spark, f"tables/{name}/{dataset_tag(data_dir)}")
+    """A new folder for one run of a job's output table over one input folder.
+
+    Every run writes to its own folder, so a run never replaces or deletes the
+    output of an earlier one; keeping or expiring old runs is left to the
+    storage's retention rules.
+    """
+    return work_path(spark, f"tables/{name}/{dataset_tag(data_dir)}", fresh=True)
 
 
 def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Writes ``df`` as Parquet replacing the previous version and returns the written table.
+    """Writes ``df`` as Parquet into a new folder and returns the written table.
 
     Reading the written files back cuts the lineage, so later steps and task
     retries start from shared storage instead of recomputing the plan.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

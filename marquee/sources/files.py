@@ -38,7 +38,7 @@ def sink_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by
     writer.parquet(path)
 
 
-def sink_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True, mode: str = "overwrite") -> None:
+def sink_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True, mode: str = "errorifexists") -> None:
     """Writes delimited text in parallel."""
     df.write.mode(mode).option("sep", sep).option("header", header).csv(path)
 
@@ -53,7 +53,7 @@ def publish_single_file(df: DataFrame, folder: str, name: str, sep: str = ",") -
     """
     spark = df.sparkSession
     staging = f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
-    df.coalesce(1).write.mode("overwrite").option("sep", sep).option("header", True).csv(staging)
+    df.coalesce(1).write.mode("errorifexists").option("sep", sep).option("header", True).csv(staging)
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     staging_path = jvm.org.apache.hadoop.fs.Path(staging)
