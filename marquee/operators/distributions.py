@@ -64,3 +64,9 @@ def kolmogorov_sf(lam: float, terms: int = 100) -> float:
         return 1.0
     total = sum((-1) ** (k - 1) * math.exp(-2.0 * k * k * lam * lam) for k in range(1, terms + 1))
     return min(1.0, max(0.0, 2.0 * total))
+
+
+def kolmogorov_p(statistic: float, n1: int, n0: int) -> float:
+    """Two-sample Kolmogorov-Smirnov p-value: the asymptotic tail at the corrected effective size."""
+    ne = n1 * n0 / (n1 + n0)
+    return kolmogorov_sf((math.sqrt(ne) + 0.12 + 0.11 / math.sqrt(ne)) * statistic)

@@ -37,8 +37,7 @@ def cumulative_counts(df: DataFrame, label: str | Column, score: str | Column, b
             F.sum("pos").over(whole).alias("P"), F.sum("neg").over(whole).alias("N"),
         )
     totals = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).first()
-    c = global_running_sum(counts, ["score"], "pos", "cpos", descending=True)
-    c = global_running_sum(c, ["score"], "neg", "cneg", descending=True)
+    c = global_running_sum(counts, ["score"], ["pos", "neg"], ["cpos", "cneg"], descending=True)
     return c.withColumn("P", F.lit(totals["P"] or 0)).withColumn("N", F.lit(totals["N"] or 0))
 
 

@@ -4,13 +4,17 @@ Exact percentiles never gather raw values in one task: values are first
 counted per distinct value (partial aggregation map-side), ranks come from a
 running count over the distinct values, and each requested position is picked
 by a conditional aggregate. A global running sum uses two passes over
-range-partitioned data, so no single task sees the whole table.
+ranges of the order, so no single task sees the whole table.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,33 +23,58 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _range_bounds(key: DataFrame, partitions: int) -> list[float]:
+    """Distinct interior bounds splitting the numeric column ``_bk`` into about ``partitions`` ranges."""
+    if partitions <= 1:
+        return []
+    probs = [i / partitions for i in range(1, partitions)]
+    qs = key.where(F.col("_bk").isNotNull() & ~F.isnan("_bk")).approxQuantile("_bk", probs, 1.0 / (10 * partitions))
+    return sorted(set(q for q in qs if q is not None and math.isfinite(q)))
+
+
 def global_running_sum(
     df: DataFrame,
     order_cols: Sequence[str],
-    value_col: str,
-    out_col: str,
+    value_col: str | Sequence[str],
+    out_col: str | Sequence[str],
     descending: bool = False,
     partitions: int | None = None,
+    range_key: Column | None = None,
 ) -> DataFrame:
-    """Adds ``out_col`` = running sum of ``value_col`` in a total order, across the whole table.
+    """Adds running sums of ``value_col`` in a total order, across the whole table.
 
-    Two passes: rows are range-partitioned on the order, summed inside each
-    range, and each range is shifted by the totals of the ranges before it
-    (one row per range, broadcast). Equal order values share a range.
+    Two passes over ranges of the order: each range sums its rows in order,
+    and is shifted by the totals of the ranges before it (one row per range,
+    broadcast). Range bounds are quantiles of a numeric ``range_key`` that
+    never decreases along the order (default: the first order column,
+    negated when descending), computed once on the driver and applied by
+    binary search, so every branch of the plan, every rerun and every task
+    retry puts a row in the same range. Equal keys share a range.
+    ``value_col`` and ``out_col`` may be lists to sum several columns at once.
     """
+    values = [value_col] if isinstance(value_col, str) else list(value_col)
+    outs = [out_col] if isinstance(out_col, str) else list(out_col)
     n = partitions or _partitions(df)
     keys = [F.col(c).desc() if descending else F.col(c).asc() for c in order_cols]
-    ranged = df.repartitionByRange(n, *keys).withColumn("_rs_pid", F.spark_partition_id())
+    if range_key is None:
+        first = F.col(order_cols[0]).cast("double")
+        # Ascending puts NULL first and descending puts it last, as Spark's sort does.
+        range_key = F.coalesce(-first, F.lit(math.inf)) if descending else F.coalesce(first, F.lit(-math.inf))
+    keyed = df.withColumn("_bk", range_key.cast("double"))
+    bounds = _range_bounds(keyed, n)
+    splits = [-math.inf, *bounds, math.inf]
+    ranged = Bucketizer(splits=splits, inputCol="_bk", outputCol="_rs_pid", handleInvalid="keep").transform(keyed).drop("_bk")
     within = Window.partitionBy("_rs_pid").orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = ranged.withColumn("_rs_local", F.sum(value_col).over(within))
-    totals = ranged.groupBy("_rs_pid").agg(F.sum(value_col).alias("_rs_total"))
+    local = ranged.select("*", *[F.sum(v).over(within).alias(f"_rs_local{i}") for i, v in enumerate(values)])
+    totals = ranged.groupBy("_rs_pid").agg(*[F.sum(v).alias(f"_rs_total{i}") for i, v in enumerate(values)])
     before = Window.orderBy("_rs_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_rs_pid", F.coalesce(F.sum("_rs_total").over(before), F.lit(0)).alias("_rs_offset"))
-    return (
-        local.join(F.broadcast(offsets), "_rs_pid")
-        .withColumn(out_col, F.col("_rs_local") + F.col("_rs_offset"))
-        .drop("_rs_pid", "_rs_local", "_rs_offset")
+    offsets = totals.select(
+        "_rs_pid", *[F.coalesce(F.sum(f"_rs_total{i}").over(before), F.lit(0)).alias(f"_rs_offset{i}") for i in range(len(values))]
     )
+    out = local.join(F.broadcast(offsets), "_rs_pid")
+    for i, name in enumerate(outs):
+        out = out.withColumn(name, F.col(f"_rs_local{i}") + F.col(f"_rs_offset{i}"))
+    return out.drop("_rs_pid", *[f"_rs_local{i}" for i in range(len(values))], *[f"_rs_offset{i}" for i in range(len(values))])
 
 
 def running_sum(
@@ -121,3 +150,183 @@ def equal_width_bins(value: Column, low: Column | float, high: Column | float, b
     width = (high - low) / bins
     raw = F.ceil((value - low) / width).cast("int")
     return F.when(high == low, F.lit(1)).otherwise(F.greatest(F.lit(1), F.least(F.lit(bins), raw)))
+
+
+def pairwise_correlations(df: DataFrame, cols: Sequence[str], group: Column | None = None) -> DataFrame:
+    """Pearson correlation of every unordered column pair, per group, in long form.
+
+    Columns are taken in alphabetical order, so ``col_a < col_b``. Each pair
+    uses the rows where both values are present (``n``); the correlation is
+    NULL with fewer than two such rows or a constant column among them. All
+    pairs come from one aggregation; only its partial sums are shuffled.
+    """
+    names = sorted(cols)
+    pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1 :]]
+    grouped = df.groupBy(group.alias("grp")) if group is not None else df.groupBy(F.lit("all").alias("grp"))
+    aggs = []
+    for i, (a, b) in enumerate(pairs):
+        both = F.col(a).isNotNull() & F.col(b).isNotNull()
+        aggs.append(F.count(F.when(both, 1)).alias(f"_n{i}"))
+        aggs.append(F.corr(F.when(both, F.col(a).cast("double")), F.when(both, F.col(b).cast("double"))).alias(f"_r{i}"))
+    wide = grouped.agg(*aggs)
+    rows = F.array(*[
+        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"_n{i}").alias("n"), F.col(f"_r{i}").alias("correlation"))
+        for i, (a, b) in enumerate(pairs)
+    ])
+    long = wide.select("grp", F.inline(rows))
+    return long.select(
+        "grp", "col_a", "col_b", "n",
+        F.when((F.col("n") >= 2) & ~F.isnan("correlation"), F.col("correlation")).alias("correlation"),
+    )
+
+
+def ks_two_sample(df: DataFrame, value: str, in_first: Column) -> DataFrame:
+    """Two-sample Kolmogorov-Smirnov statistic and counts over the rows of ``df``.
+
+    ``in_first`` marks sample 1 (false: sample 0; NULL rows are dropped).
+    Rows are counted per distinct value, the two empirical distribution
+    functions come from global running sums over the distinct values, and the
+    statistic is the largest absolute gap at any value. Returns one row with
+    ``statistic, n1, n0`` (no row when either sample is empty).
+    """
+    counts = (
+        df.where(F.col(value).isNotNull() & in_first.isNotNull())
+        .groupBy(F.col(value).cast("double").alias("v"))
+        .agg(
+            F.count(F.when(in_first, 1)).alias("c1"),
+            F.count(F.when(~in_first, 1)).alias("c0"),
+        )
+    )
+    totals = counts.agg(F.sum("c1").alias("n1"), F.sum("c0").alias("n0")).first()
+    n1, n0 = int(totals["n1"] or 0), int(totals["n0"] or 0)
+    spark = df.sparkSession
+    if n1 == 0 or n0 == 0:
+        return spark.createDataFrame([], "statistic double, n1 bigint, n0 bigint")
+    cum = global_running_sum(counts, ["v"], ["c1", "c0"], ["cum1", "cum0"])
+    gap = F.abs(F.col("cum1") / F.lit(float(n1)) - F.col("cum0") / F.lit(float(n0)))
+    return cum.agg(F.max(gap).alias("statistic")).select(
+        "statistic", F.lit(n1).cast("long").alias("n1"), F.lit(n0).cast("long").alias("n0")
+    )
+
+
+def density_grid(df: DataFrame, x: Column, y: Column, bins: int = 40, truncate: float = 4.0) -> DataFrame:
+    """Two-dimensional bin counts and a Gaussian kernel density on a ``bins`` x ``bins`` grid.
+
+    The grid spans the range of each axis. Bandwidths follow Scott's rule
+    (deviation times n^(-1/6)). The density at each grid centre is the binned
+    kernel estimate: every non-empty bin spreads its count to the grid
+    centres within ``truncate`` bandwidths, so the work is bounded by the
+    grid, not by the rows, and the rows themselves are only counted per bin.
+    Returns ``ix, iy, x_center, y_center, rows, density`` for every cell.
+    """
+    pts = df.select(x.cast("double").alias("x"), y.cast("double").alias("y")).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    s = pts.agg(
+        F.count(F.lit(1)).alias("n"), F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1"),
+        F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy"),
+    ).first()
+    spark = df.sparkSession
+    n = int(s["n"] or 0)
+    schema = "ix int, iy int, x_center double, y_center double, rows bigint, density double"
+    if n == 0:
+        return spark.createDataFrame([], schema)
+    wx = (s["x1"] - s["x0"]) / bins or 1.0
+    wy = (s["y1"] - s["y0"]) / bins or 1.0
+    factor = n ** (-1.0 / 6.0)
+    hx = (s["sx"] or 0.0) * factor or wx
+    hy = (s["sy"] or 0.0) * factor or wy
+    rx = min(bins - 1, int(math.ceil(truncate * hx / wx)))
+    ry = min(bins - 1, int(math.ceil(truncate * hy / wy)))
+
+    def index(v: Column, lo: float, w: float) -> Column:
+        return F.least(F.lit(bins - 1), F.greatest(F.lit(0), F.floor((v - F.lit(lo)) / F.lit(w)))).cast("int")
+
+    counted = pts.groupBy(index(F.col("x"), s["x0"], wx).alias("bx"), index(F.col("y"), s["y0"], wy).alias("by")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    spread = counted.select(
+        "bx", "by", "rows",
+        F.explode(F.sequence(F.greatest(F.lit(0), F.col("bx") - rx), F.least(F.lit(bins - 1), F.col("bx") + rx))).alias("ix"),
+    ).select(
+        "*", F.explode(F.sequence(F.greatest(F.lit(0), F.col("by") - ry), F.least(F.lit(bins - 1), F.col("by") + ry))).alias("iy"),
+    )
+    kernel = F.exp(
+        -0.5 * (F.pow((F.col("ix") - F.col("bx")) * F.lit(wx / hx), 2) + F.pow((F.col("iy") - F.col("by")) * F.lit(wy / hy), 2))
+    )
+    norm = 1.0 / (2.0 * math.pi * hx * hy * n)
+    density = spread.groupBy("ix", "iy").agg((F.sum(F.col("rows") * kernel) * F.lit(norm)).alias("density"))
+    cells = spark.range(bins * bins).select((F.col("id") / bins).cast("int").alias("ix"), (F.col("id") % bins).cast("int").alias("iy"))
+    return (
+        cells.join(counted.withColumnRenamed("bx", "ix").withColumnRenamed("by", "iy"), ["ix", "iy"], "left")
+        .join(density, ["ix", "iy"], "left")
+        .select(
+            "ix", "iy",
+            (F.lit(s["x0"]) + (F.col("ix") + 0.5) * F.lit(wx)).alias("x_center"),
+            (F.lit(s["y0"]) + (F.col("iy") + 0.5) * F.lit(wy)).alias("y_center"),
+            F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
+            F.coalesce(F.col("density"), F.lit(0.0)).alias("density"),
+        )
+    )
+
+
+def top_share_flag(df: DataFrame, score: str, share: float, out: str = "is_outlier") -> DataFrame:
+    """Flags exactly ``ceil(share * n)`` rows with the largest ``score`` (ties by row order in the sort).
+
+    Positions come from a global running count over range-partitioned rows,
+    so the cut is exact without any task holding the whole table.
+    """
+    n = df.count()
+    k = int(math.ceil(share * n))
+    ranked = global_running_sum(df.withColumn("_one", F.lit(1)), [score], "_one", "_pos", descending=True)
+    return ranked.withColumn(out, F.col("_pos") <= k).drop("_one", "_pos")
+
+
+def mahalanobis_outliers(df: DataFrame, cols: Sequence[str], share: float = 0.01, core: float = 0.75, steps: int = 3) -> DataFrame:
+    """Squared Mahalanobis distance from a robust centre, flagging the ``share`` farthest rows.
+
+    Start: coordinate-wise medians as centre and the covariance of all rows.
+    Each step keeps the ``core`` share of rows closest to the current fit and
+    refits mean and covariance on them (concentration steps). Moments are one
+    aggregate per step; the small inverse covariance is folded into a column
+    expression, so distances stay inside generated code. Rows with a NULL in
+    ``cols`` get a NULL distance and are not flagged.
+    """
+    d = len(cols)
+    xs = [F.col(c).cast("double") for c in cols]
+    complete = F.lit(True)
+    for c in cols:
+        complete = complete & F.col(c).isNotNull()
+
+    def moments(frame: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(x).alias(f"s{i}") for i, x in enumerate(xs)]
+        aggs += [F.sum(xs[i] * xs[j]).alias(f"p{i}_{j}") for i in range(d) for j in range(i, d)]
+        r = frame.where(complete).agg(*aggs).first()
+        n = r["n"] or 0
+        mean = np.array([(r[f"s{i}"] or 0.0) / max(n, 1) for i in range(d)])
+        cov = np.zeros((d, d))
+        for i in range(d):
+            for j in range(i, d):
+                v = (r[f"p{i}_{j}"] or 0.0) / max(n, 1) - mean[i] * mean[j]
+                cov[i, j] = cov[j, i] = v
+        return mean, cov
+
+    def distance(mean: np.ndarray, cov: np.ndarray) -> Column:
+        prec = np.linalg.pinv(cov)
+        dev = [x - F.lit(float(mean[i])) for i, x in enumerate(xs)]
+        expr = None
+        for i in range(d):
+            for j in range(d):
+                term = dev[i] * dev[j] * F.lit(float(prec[i, j]))
+                expr = term if expr is None else expr + term
+        return F.when(complete, expr)
+
+    medians = df.where(complete).agg(*[F.percentile_approx(x, 0.5, 10000).alias(f"m{i}") for i, x in enumerate(xs)]).first()
+    _, cov = moments(df)
+    mean = np.array([float(medians[f"m{i}"] or 0.0) for i in range(d)])
+    for _ in range(steps):
+        dist = distance(mean, cov)
+        cut = df.select(dist.alias("_d2")).agg(F.percentile_approx("_d2", core, 10000)).first()[0]
+        if cut is None:
+            break
+        mean, cov = moments(df.where(dist <= F.lit(float(cut))))
+    scored = df.withColumn("mahalanobis_sq", distance(mean, cov))
+    return top_share_flag(scored, "mahalanobis_sq", share)
