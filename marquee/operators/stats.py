@@ -167,7 +167,9 @@ def pairwise_correlations(df: DataFrame, cols: Sequence[str], group: Column | No
     for i, (a, b) in enumerate(pairs):
         both = F.col(a).isNotNull() & F.col(b).isNotNull()
         aggs.append(F.count(F.when(both, 1)).alias(f"_n{i}"))
-        aggs.append(F.corr(F.when(both, F.col(a).cast("double")), F.when(both, F.col(b).cast("double"))).alias(f"_r{i}"))
+        x, y = F.when(both, F.col(a).cast("double")), F.when(both, F.col(b).cast("double"))
+        # Pearson from population moments; try_divide gives NULL for a constant column.
+        aggs.append(F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)).alias(f"_r{i}"))
     wide = grouped.agg(*aggs)
     rows = F.array(*[
         F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"_n{i}").alias("n"), F.col(f"_r{i}").alias("correlation"))

@@ -99,3 +99,25 @@ def hourly_channel_sales_stream(spark: SparkSession, data_dir: str, run_dir: str
     """Revenue, paid tickets and distinct orders per event-time hour and channel after streaming all lines."""
     run_dir = run_dir or work_path(spark, f"streams/hourly_channel/{dataset_tag(data_dir)}", fresh=True)
     return run_hourly_channel_sales(spark, table_path(data_dir, "ticket_lines"), run_dir)
+
+
+# Reference SQL: what the streams hold once every line has been read.
+LIVE_EVENT_SALES_SQL = """
+SELECT CAST(t_product_id AS BIGINT) AS product_id, CAST(t_performance_id AS BIGINT) AS performance_id,
+       CAST(sum(net_sold_t_qty) - sum(net_sold_c_qty) AS BIGINT) AS paid_tickets, sum(net_sold_tkt_amt_itx) AS revenue,
+       count(*) AS lines, max(reference_date) AS last_sale
+FROM ticket_lines
+WHERE t_operation_type IN ('SALE', 'REFUND') AND t_operation_kind IN ('SINGLE_ENTRY', 'PRODUCT_COMPOSITION', 'SIMPLE_PRODUCT')
+  AND product_code <> 'INS_CANCEL'
+GROUP BY 1, 2
+"""
+
+HOURLY_CHANNEL_SALES_SQL = """
+SELECT date_trunc('hour', reference_date) AS hour_start, upper(trim(sales_channel)) AS channel,
+       sum(net_sold_tkt_amt_itx) AS revenue, CAST(sum(net_sold_t_qty) - sum(net_sold_c_qty) AS BIGINT) AS paid_tickets,
+       count(DISTINCT file_number) AS orders
+FROM ticket_lines
+WHERE t_operation_type IN ('SALE', 'REFUND') AND t_operation_kind IN ('SINGLE_ENTRY', 'PRODUCT_COMPOSITION', 'SIMPLE_PRODUCT')
+  AND product_code <> 'INS_CANCEL'
+GROUP BY 1, 2
+"""
