@@ -30,7 +30,7 @@ def scan_json(spark: SparkSession, path: str | list[str], schema: StructType | N
     return reader.json(path)
 
 
-def sink_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
+def sink_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
     """Writes a layer table in parallel, optionally partitioned for pruning."""
     writer = df.write.mode(mode)
     if partition_by:
