@@ -9,6 +9,7 @@ only the handful of edges reach the driver as literals.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -99,9 +100,9 @@ def quintile_score(col: str | Column, edges: list[float], reverse: bool = False)
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency and monetary scores 1..5 and the three-digit RFM code per contact."""
     metrics = stable_input(rfm_metrics(spark, data_dir))
-    r_edges = quintile_edges(metrics, "recency")
-    f_edges = quintile_edges(metrics, "frequency")
-    m_edges = quintile_edges(metrics, "monetary")
+    # The three edge searches are independent jobs over the same checkpointed metrics.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        r_edges, f_edges, m_edges = pool.map(lambda c: quintile_edges(metrics, c), ["recency", "frequency", "monetary"])
     scored = metrics.select(
         "contact_id", "recency", "frequency", "monetary",
         quintile_score("recency", r_edges, reverse=True).alias("r_score"),
