@@ -384,3 +384,16 @@ def mixed_type_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataF
     return assigned.select("contact_id", "cluster").join(F.broadcast(proto_df), "cluster").select(
         "contact_id", "cluster", "proto_monetary_z", "proto_age_z", "proto_gender", "proto_department"
     )
+
+
+# Reference SQL of the per-contact RFM metrics.
+RFM_METRICS_SQL = """
+WITH scoped AS (
+  SELECT * FROM ticket_lines
+  WHERE t_operation_type IN ('SALE', 'REFUND') AND t_operation_kind IN ('SINGLE_ENTRY', 'PRODUCT_COMPOSITION', 'SIMPLE_PRODUCT')
+    AND product_code <> 'INS_CANCEL' AND t_order_contact_id IS NOT NULL)
+SELECT t_order_contact_id AS contact_id, max(reference_date) AS last_purchase,
+       CAST(date_diff('day', CAST(max(reference_date) AS DATE), (SELECT max(CAST(reference_date AS DATE)) FROM scoped)) AS INTEGER) AS recency,
+       CAST(sum(net_sold_t_qty) AS BIGINT) AS frequency, sum(net_sold_tkt_amt_itx) AS monetary
+FROM scoped GROUP BY 1
+"""

@@ -248,3 +248,10 @@ def repair_product_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     holders = F.count(F.lit(1)).over(Window.partitionBy("product"))
     return per_code.withColumn("_holders", holders).where(F.col("_holders") == 1).drop("_holders")
+
+
+# Reference SQL of the jobs whose result SQL can state, over tables registered by name.
+CHANNEL_VALUE_COUNTS_SQL = """
+SELECT upper(trim(sales_channel)) AS value, count(*) AS lines, count(*)::DOUBLE / (SELECT count(*) FROM ticket_lines) AS proportion
+FROM ticket_lines GROUP BY 1
+"""

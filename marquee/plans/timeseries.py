@@ -517,3 +517,16 @@ def topic_vector_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = "topic string, h int, forecast_date date, paid_forecast double, revenue_forecast double"
     series = eligible.select("topic", "day", F.col("paid").cast("double"), F.col("revenue").cast("double"))
     return series.groupBy("topic").applyInPandas(_forecast_topic, schema)
+
+
+# Reference SQL of the calendar dimension.
+CALENDAR_DIMENSION_SQL = """
+WITH bounds AS (SELECT min(CAST(reference_date AS DATE)) AS lo, max(CAST(reference_date AS DATE)) AS hi FROM ticket_lines),
+days AS (SELECT CAST(d AS DATE) AS date FROM bounds, generate_series(lo, hi, INTERVAL 1 DAY) s(d))
+SELECT date, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, CAST(day(date) AS INTEGER) AS day,
+       monthname(date) AS month_name, CAST(isodow(date) - 1 AS INTEGER) AS weekday, dayname(date) AS weekday_name,
+       CAST(weekofyear(date) AS INTEGER) AS iso_week, CAST(quarter(date) AS INTEGER) AS quarter,
+       CASE WHEN month(date) <= 6 THEN 1 ELSE 2 END AS half,
+       CAST(year(date) * 10000 + month(date) * 100 + day(date) AS INTEGER) AS date_key
+FROM days
+"""

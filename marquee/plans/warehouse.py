@@ -267,3 +267,14 @@ def duplicate_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("_n").cast("int").alias("lines"),
     )
     return per_order.where(F.col("repeated_groups") > 0)
+
+
+
+# Reference SQL: rows equal in every column form a group (NULLs equal, as GROUP BY treats them).
+DUPLICATE_LINE_AUDIT_SQL = """
+WITH groups AS (SELECT file_number, count(*) AS n FROM ticket_lines GROUP BY file_number, t_order_contact_id, t_product_id, t_performance_id, product, product_code, product_family, topic, sub_topic, t_operation_type, t_operation_kind, logical_seat_category, site, town, sales_channel, reference_date, product_date_time, net_sold_t_qty, net_sold_c_qty, unit_amt_itx, net_sold_tkt_amt_itx, charge_amt_itx, charge_amt_etx, insured_amt_itx, insured_amt_etx),
+orders AS (SELECT file_number, count(*) AS lines FROM ticket_lines GROUP BY file_number)
+SELECT g.file_number, CAST(count(*) AS INTEGER) AS repeated_groups, CAST(sum(g.n - 1) AS INTEGER) AS extra_rows, CAST(o.lines AS INTEGER) AS lines
+FROM groups g JOIN orders o ON o.file_number IS NOT DISTINCT FROM g.file_number
+WHERE g.n >= 2 GROUP BY g.file_number, o.lines
+"""
