@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -88,3 +89,27 @@ def coalesce_valid(cols: Sequence[Column | str], placeholders: Sequence[str] = (
     """First value that is neither NULL nor a placeholder text."""
     bad = [p.lower() for p in placeholders]
     return F.coalesce(*[F.when(~F.lower(F.trim(_col(x))).isin(bad), _col(x)) for x in cols])
+
+
+def parse_amount(c: Column | str) -> Column:
+    """Currency text such as ``$1.5K`` or ``2,3M`` as a number; other text becomes NULL.
+
+    Currency signs, spaces and thousands separators are dropped; a trailing
+    K or M multiplies by a thousand or a million; a lone comma is a decimal
+    point.
+    """
+    text = F.upper(F.regexp_replace(_col(c), r"[\s$€£]", ""))
+    suffix = F.regexp_extract(text, r"([KM])$", 1)
+    digits = F.regexp_replace(text, r"[KM]$", "")
+    digits = F.when(digits.rlike(r"^-?\d{1,3}(,\d{3})+(\.\d+)?$"), F.regexp_replace(digits, ",", "")).otherwise(
+        F.regexp_replace(digits, ",", ".")
+    )
+    value = digits.try_cast("double")
+    return F.when(suffix == "K", value * 1e3).when(suffix == "M", value * 1e6).otherwise(value)
+
+
+def last_number(c: Column | str, separators: str = ",;/") -> Column:
+    """The last piece of a list such as ``"12, 15 [3]"`` as an integer, footnote tags removed."""
+    clean = F.regexp_replace(_col(c), r"\[[^\]]*\]|\([^)]*\)", "")
+    parts = F.split(clean, "[" + re.escape(separators) + "]")
+    return F.trim(F.try_element_at(F.filter(parts, lambda p: F.trim(p) != ""), F.lit(-1))).try_cast("int")

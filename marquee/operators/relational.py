@@ -64,3 +64,31 @@ def dedupe_exact(df: DataFrame) -> DataFrame:
 def safe_ratio(num: Column, den: Column) -> Column:
     """``num / den`` as double; NULL when the denominator is NULL or 0."""
     return F.try_divide(num.cast("double"), F.when(den != 0, den.cast("double")))
+
+
+def update_from(target: DataFrame, source: DataFrame, keys: Sequence[str], assignments: dict[str, Column]) -> DataFrame:
+    """``UPDATE target SET col = expr FROM source`` by key: matched rows take the new values, others keep theirs.
+
+    ``source`` must hold one row per key (aggregate it first); ``assignments``
+    are expressions over its columns. Columns not yet in ``target`` are added
+    and stay NULL on unmatched rows.
+    """
+    staged = source.select(*keys, *[expr.alias(f"_new_{c}") for c, expr in assignments.items()]).withColumn("_matched", F.lit(True))
+    joined = target.join(staged, list(keys), "left")
+    out = joined
+    for c in assignments:
+        old = F.col(c) if c in target.columns else F.lit(None)
+        out = out.withColumn(c, F.when(F.col("_matched"), F.col(f"_new_{c}")).otherwise(old))
+    return out.drop("_matched", *[f"_new_{c}" for c in assignments])
+
+
+def sample_rows(df: DataFrame, key: str, fraction: float, seed: int = 0) -> DataFrame:
+    """A reproducible sample: rows whose seeded key hash falls in the first ``fraction`` of the hash range."""
+    bucket = F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(1_000_000))
+    return df.where(bucket < F.lit(int(round(fraction * 1_000_000))))
+
+
+def audit_timestamp(df: DataFrame, column: str = "loaded_at", now: Column | None = None, shift_hours: int = 0) -> DataFrame:
+    """Stamps every row with the load time (or the given ``now``), shifted by ``shift_hours`` to local time."""
+    stamp = (now if now is not None else F.current_timestamp()) + F.make_interval(hours=F.lit(shift_hours))
+    return df.withColumn(column, stamp)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -22,6 +24,68 @@ def scan_csv(
     return reader.csv(path)
 
 
+def scan_csv_locale(
+    spark: SparkSession,
+    path: str | list[str],
+    decimal_columns: list[str],
+    sep: str = ";",
+    encoding: str = "ISO-8859-1",
+    decimal: str = ",",
+    thousands: str = ".",
+) -> DataFrame:
+    """Delimited text in a legacy encoding with decimal commas.
+
+    Every column is read as text, so codes keep their leading zeros; the
+    ``decimal_columns`` are then parsed as numbers, dropping thousands
+    separators and reading ``decimal`` as the decimal point (bad text
+    becomes NULL).
+    """
+    df = spark.read.option("sep", sep).option("header", True).option("encoding", encoding).csv(path)
+    out = []
+    for c in df.columns:
+        if c in decimal_columns:
+            text = F.regexp_replace(F.trim(F.col(c)), re.escape(thousands), "") if thousands else F.trim(F.col(c))
+            out.append(F.regexp_replace(text, re.escape(decimal), ".").try_cast("double").alias(c))
+        else:
+            out.append(F.col(c))
+    return df.select(*out)
+
+
+def trim_report_rows(df: DataFrame, file: str, row_no: str, header_col: str, key_col: str) -> DataFrame:
+    """Keeps the table body of each exported sheet.
+
+    Per ``file``, rows up to and including the first row with ``header_col``
+    set are the banner and header; the body ends before the next row whose
+    ``key_col`` is NULL (the totals and notes below the table). Bounds are
+    grouped per file and joined back, so one huge sheet is not a single task.
+    """
+    header = df.where(F.col(header_col).isNotNull()).groupBy(file).agg(F.min(row_no).alias("_head"))
+    marked = df.join(header, file)
+    ends = marked.where(F.col(key_col).isNull() & (F.col(row_no) > F.col("_head"))).groupBy(file).agg(F.min(row_no).alias("_end"))
+    body = marked.join(ends, file, "left").where(
+        (F.col(row_no) > F.col("_head")) & (F.col("_end").isNull() | (F.col(row_no) < F.col("_end")))
+    )
+    return body.drop("_head", "_end")
+
+
+def catalog_table(spark: SparkSession, name: str, df: DataFrame | None = None, mode: str = "errorifexists") -> DataFrame:
+    """Reads a table of the session catalog by name, writing ``df`` to it first when given."""
+    if df is not None:
+        df.write.mode(mode).saveAsTable(name)
+    return spark.table(name)
+
+
+def materialize_distinct(spark: SparkSession, name: str, query: DataFrame) -> DataFrame:
+    """Creates catalog table ``name`` from the distinct rows of ``query`` (it must not exist yet)."""
+    return catalog_table(spark, name, query.distinct())
+
+
+def sql_view(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Registers ``df`` as a temporary view so SQL text can join it into the same plan."""
+    df.createOrReplaceTempView(name)
+    return spark.table(name)
+
+
 def scan_json(spark: SparkSession, path: str | list[str], schema: StructType | None = None, multiline: bool = False) -> DataFrame:
     """JSON records, one per line or one document per file."""
     reader = spark.read.option("multiLine", multiline)
