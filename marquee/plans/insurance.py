@@ -48,48 +48,79 @@ def _order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prorate_insurance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sale and refund lines with ``prorated_insurance_etx``, the line's share of its order's insurance."""
+    """Sale and refund lines with ``prorated_insurance_etx``, the line's share of its order's insurance.
+
+    The lines are read three times: for the per-(order, operation) figures
+    (the per-order figures roll up from the same aggregate and reuse its
+    shuffle), for counts per (order, event, operation) that decide each
+    event's largest amount, and for the lines themselves, which then join
+    three small keyed tables.
+    """
     df = _order_lines(spark, data_dir)
     is_ins = F.col("product_code") == INSURANCE_CODE
     is_component = F.col("t_operation_kind") == COMPONENT_KIND
     is_refund = F.col("t_operation_type") == "REFUND"
+    coded = ~is_ins & F.col("product_code").isNotNull()
+    uninsured = F.coalesce(F.col("insured_amt_itx") == 0, F.lit(False))
     eligible = F.when(~is_ins & ~is_component & F.col("product_code").isNotNull(), F.col("net_sold_tkt_amt_itx")).otherwise(0.0)
 
-    per_order = df.groupBy("file_number").agg(
-        F.max(F.when(F.col("insured_amt_etx") != 0, F.col("insured_amt_etx"))).alias("_order_ins"),
-        F.max(F.when(is_ins & is_refund, 1).otherwise(0)).alias("_ins_refunded"),
-        F.sum(eligible).alias("_elig_net"),
-        F.sum(F.when(eligible > 0, eligible).otherwise(0.0)).alias("_elig_pos"),
-        F.sum(F.when(eligible < 0, eligible).otherwise(0.0)).alias("_elig_neg"),
-    )
     per_op = df.groupBy("file_number", "t_operation_type").agg(
         F.max(F.when(is_ins, F.col("net_sold_tkt_amt_itx"))).alias("_ins_line"),
         F.sum(eligible).alias("_elig_op"),
+        F.max(F.when(F.col("insured_amt_etx") != 0, F.col("insured_amt_etx"))).alias("_op_ins"),
+        F.max(F.when(is_ins & is_refund, 1).otherwise(0)).alias("_op_ins_refunded"),
+        F.sum(F.when(eligible > 0, eligible).otherwise(0.0)).alias("_op_pos"),
+        F.sum(F.when(eligible < 0, eligible).otherwise(0.0)).alias("_op_neg"),
+    )
+    per_order = per_op.groupBy("file_number").agg(
+        F.max("_op_ins").alias("_order_ins"),
+        F.max("_op_ins_refunded").alias("_ins_refunded"),
+        F.sum("_elig_op").alias("_elig_net"),
+        F.sum("_op_pos").alias("_elig_pos"),
+        F.sum("_op_neg").alias("_elig_neg"),
     )
-    step = (
-        df.join(per_order, "file_number").join(per_op, ["file_number", "t_operation_type"])
-        .withColumn("_elig", eligible)
-        .withColumn("_ins", F.when(F.col("insured_amt_itx") == 0, F.lit(0.0)).otherwise(F.coalesce(F.col("_order_ins"), F.lit(0.0))))
-        .withColumn("_ins", F.when(~is_ins & F.col("product_code").isNotNull() & F.col("_ins_line").isNotNull(), F.col("_ins_line") / TAX_FACTOR).otherwise(F.col("_ins")))
-        .withColumn("_ins", F.when(is_component, F.lit(0.0)).otherwise(F.col("_ins")))
+    order_ins = F.coalesce(F.col("_order_ins"), F.lit(0.0))
+    rule2 = coded & F.col("_ins_line").isNotNull()
+
+    # Largest amount per (order, event) over its event lines, from counts of the line types that decide it.
+    event = F.col("t_operation_kind").isin(*EVENT_KINDS)
+    counts = df.where(event).groupBy("file_number", "product_id", "performance_id", "t_operation_type").agg(
+        F.count(F.when(coded & uninsured, 1)).alias("_a0"),
+        F.count(F.when(coded & ~uninsured, 1)).alias("_a1"),
+        F.count(F.when(~coded & uninsured, 1)).alias("_n0"),
+        F.count(F.when(~coded & ~uninsured, 1)).alias("_n1"),
+    )
+    ins_line_known = F.col("_ins_line").isNotNull()
+    candidate = F.greatest(
+        F.when(ins_line_known & (F.col("_a0") + F.col("_a1") > 0), F.col("_ins_line") / TAX_FACTOR),
+        F.when((~ins_line_known & (F.col("_a1") > 0)) | (F.col("_n1") > 0), order_ins),
+        F.when((~ins_line_known & (F.col("_a0") > 0)) | (F.col("_n0") > 0), F.lit(0.0)),
     )
-    event_max = step.where(F.col("t_operation_kind").isin(*EVENT_KINDS)).groupBy("file_number", "product_id", "performance_id").agg(
-        F.max("_ins").alias("_event_ins")
+    event_max = (
+        counts.join(per_op.select("file_number", "t_operation_type", "_ins_line"), ["file_number", "t_operation_type"])
+        .join(per_order.select("file_number", "_order_ins"), "file_number")
+        .groupBy("file_number", "product_id", "performance_id")
+        .agg(F.max(candidate).alias("_event_ins"))
     )
-    matched = step.join(event_max, ["file_number", "product_id", "performance_id"], "left")
-    refund_line = is_refund & F.col("t_operation_kind").isin(*EVENT_KINDS) & F.col("_event_ins").isNotNull()
-    matched = matched.withColumn(
-        "_ins", F.when(refund_line, F.when(F.col("_ins_refunded") == 1, -F.col("_event_ins")).otherwise(F.lit(0.0))).otherwise(F.col("_ins"))
+
+    matched = (
+        df.join(per_order, "file_number")
+        .join(per_op.select("file_number", "t_operation_type", "_ins_line", "_elig_op"), ["file_number", "t_operation_type"])
+        .join(event_max, ["file_number", "product_id", "performance_id"], "left")
     )
+    line_ins = F.when(rule2, F.col("_ins_line") / TAX_FACTOR).when(uninsured, F.lit(0.0)).otherwise(order_ins)
+    line_ins = F.when(is_component, F.lit(0.0)).otherwise(line_ins)
+    refund_line = is_refund & event & F.col("_event_ins").isNotNull()
+    line_ins = F.when(refund_line, F.when(F.col("_ins_refunded") == 1, -F.col("_event_ins")).otherwise(F.lit(0.0))).otherwise(line_ins)
     revenue = F.col("net_sold_tkt_amt_itx")
     share = F.when(
         F.col("_elig_net") == 0,
-        F.when(F.col("_elig") > 0, F.try_divide(revenue, F.col("_elig_pos")))
-        .when(F.col("_elig") < 0, F.try_divide(revenue, F.col("_elig_neg")))
+        F.when(eligible > 0, F.try_divide(revenue, F.col("_elig_pos")))
+        .when(eligible < 0, F.try_divide(revenue, F.col("_elig_neg")))
         .otherwise(F.lit(1.0)),
     ).otherwise(F.try_divide(revenue, F.col("_elig_op")))
-    prorated = F.when(F.col("_ins") == 0, F.lit(0.0)).otherwise(F.col("_ins") * share)
-    return matched.withColumn("prorated_insurance_etx", prorated).drop(*[c for c in matched.columns if c.startswith("_")])
+    prorated = F.when(line_ins == 0, F.lit(0.0)).otherwise(line_ins * share)
+    return matched.select(*df.columns, prorated.alias("prorated_insurance_etx"))
 
 
 def insurance_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
