@@ -31,7 +31,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.plans.common import INSURANCE_CODE, id_long, lines
+from marquee.plans.common import INSURANCE_CODE, id_long, lines, output_path, write_and_reload
 
 # Tax factor included in the insurance line's revenue.
 TAX_FACTOR = 1.19
@@ -50,11 +50,11 @@ def _order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def prorate_insurance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale and refund lines with ``prorated_insurance_etx``, the line's share of its order's insurance.
 
-    The lines are read three times: for the per-(order, operation) figures
-    (the per-order figures roll up from the same aggregate and reuse its
-    shuffle), for counts per (order, event, operation) that decide each
-    event's largest amount, and for the lines themselves, which then join
-    three small keyed tables.
+    The lines are read twice. The first pass reduces them to one row per
+    (order, event, operation) holding every partial figure the rules need,
+    written to the shared folder; the per-operation, per-order and per-event
+    figures all roll up from that small table. The second pass joins the
+    lines to those three keyed tables.
     """
     df = _order_lines(spark, data_dir)
     is_ins = F.col("product_code") == INSURANCE_CODE
@@ -62,53 +62,57 @@ def prorate_insurance(spark: SparkSession, data_dir: str) -> DataFrame:
     is_refund = F.col("t_operation_type") == "REFUND"
     coded = ~is_ins & F.col("product_code").isNotNull()
     uninsured = F.coalesce(F.col("insured_amt_itx") == 0, F.lit(False))
+    event = F.col("t_operation_kind").isin(*EVENT_KINDS)
     eligible = F.when(~is_ins & ~is_component & F.col("product_code").isNotNull(), F.col("net_sold_tkt_amt_itx")).otherwise(0.0)
 
-    per_op = df.groupBy("file_number", "t_operation_type").agg(
-        F.max(F.when(is_ins, F.col("net_sold_tkt_amt_itx"))).alias("_ins_line"),
-        F.sum(eligible).alias("_elig_op"),
-        F.max(F.when(F.col("insured_amt_etx") != 0, F.col("insured_amt_etx"))).alias("_op_ins"),
-        F.max(F.when(is_ins & is_refund, 1).otherwise(0)).alias("_op_ins_refunded"),
-        F.sum(F.when(eligible > 0, eligible).otherwise(0.0)).alias("_op_pos"),
-        F.sum(F.when(eligible < 0, eligible).otherwise(0.0)).alias("_op_neg"),
-    )
-    per_order = per_op.groupBy("file_number").agg(
-        F.max("_op_ins").alias("_order_ins"),
-        F.max("_op_ins_refunded").alias("_ins_refunded"),
-        F.sum("_elig_op").alias("_elig_net"),
-        F.sum("_op_pos").alias("_elig_pos"),
-        F.sum("_op_neg").alias("_elig_neg"),
+    partials = df.groupBy("file_number", "product_id", "performance_id", "t_operation_type").agg(
+        F.max(F.when(is_ins, F.col("net_sold_tkt_amt_itx"))).alias("ins_line"),
+        F.sum(eligible).alias("elig"),
+        F.sum(F.when(eligible > 0, eligible).otherwise(0.0)).alias("elig_pos"),
+        F.sum(F.when(eligible < 0, eligible).otherwise(0.0)).alias("elig_neg"),
+        F.max(F.when(F.col("insured_amt_etx") != 0, F.col("insured_amt_etx"))).alias("ins_etx"),
+        F.max(F.when(is_ins & is_refund, 1).otherwise(0)).alias("ins_refunded"),
+        # Event lines by whether rule 2 can apply (coded) and whether the line is insured.
+        F.count(F.when(event & coded & uninsured, 1)).alias("a0"),
+        F.count(F.when(event & coded & ~uninsured, 1)).alias("a1"),
+        F.count(F.when(event & ~coded & uninsured, 1)).alias("n0"),
+        F.count(F.when(event & ~coded & ~uninsured, 1)).alias("n1"),
     )
-    order_ins = F.coalesce(F.col("_order_ins"), F.lit(0.0))
-    rule2 = coded & F.col("_ins_line").isNotNull()
+    partials = write_and_reload(partials, output_path(spark, data_dir, "insurance_partials"))
 
-    # Largest amount per (order, event) over its event lines, from counts of the line types that decide it.
-    event = F.col("t_operation_kind").isin(*EVENT_KINDS)
-    counts = df.where(event).groupBy("file_number", "product_id", "performance_id", "t_operation_type").agg(
-        F.count(F.when(coded & uninsured, 1)).alias("_a0"),
-        F.count(F.when(coded & ~uninsured, 1)).alias("_a1"),
-        F.count(F.when(~coded & uninsured, 1)).alias("_n0"),
-        F.count(F.when(~coded & ~uninsured, 1)).alias("_n1"),
+    per_op = partials.groupBy("file_number", "t_operation_type").agg(
+        F.max("ins_line").alias("_ins_line"), F.sum("elig").alias("_elig_op")
+    )
+    per_order = partials.groupBy("file_number").agg(
+        F.max("ins_etx").alias("_order_ins"),
+        F.max("ins_refunded").alias("_ins_refunded"),
+        F.sum("elig").alias("_elig_net"),
+        F.sum("elig_pos").alias("_elig_pos"),
+        F.sum("elig_neg").alias("_elig_neg"),
     )
+    order_ins = F.coalesce(F.col("_order_ins"), F.lit(0.0))
     ins_line_known = F.col("_ins_line").isNotNull()
+    # Largest line amount of each (order, event): rule 2 for coded lines when the operation has an
+    # insurance line, otherwise 0 for uninsured lines and the order's amount for insured ones.
     candidate = F.greatest(
-        F.when(ins_line_known & (F.col("_a0") + F.col("_a1") > 0), F.col("_ins_line") / TAX_FACTOR),
-        F.when((~ins_line_known & (F.col("_a1") > 0)) | (F.col("_n1") > 0), order_ins),
-        F.when((~ins_line_known & (F.col("_a0") > 0)) | (F.col("_n0") > 0), F.lit(0.0)),
+        F.when(ins_line_known & (F.col("a0") + F.col("a1") > 0), F.col("_ins_line") / TAX_FACTOR),
+        F.when((~ins_line_known & (F.col("a1") > 0)) | (F.col("n1") > 0), order_ins),
+        F.when((~ins_line_known & (F.col("a0") > 0)) | (F.col("n0") > 0), F.lit(0.0)),
     )
     event_max = (
-        counts.join(per_op.select("file_number", "t_operation_type", "_ins_line"), ["file_number", "t_operation_type"])
-        .join(per_order.select("file_number", "_order_ins"), "file_number")
+        partials.where(F.col("a0") + F.col("a1") + F.col("n0") + F.col("n1") > 0)
+        .join(per_op, ["file_number", "t_operation_type"])
+        .join(per_order, "file_number")
         .groupBy("file_number", "product_id", "performance_id")
         .agg(F.max(candidate).alias("_event_ins"))
     )
 
     matched = (
         df.join(per_order, "file_number")
-        .join(per_op.select("file_number", "t_operation_type", "_ins_line", "_elig_op"), ["file_number", "t_operation_type"])
+        .join(per_op, ["file_number", "t_operation_type"])
         .join(event_max, ["file_number", "product_id", "performance_id"], "left")
     )
-    line_ins = F.when(rule2, F.col("_ins_line") / TAX_FACTOR).when(uninsured, F.lit(0.0)).otherwise(order_ins)
+    line_ins = F.when(coded & ins_line_known, F.col("_ins_line") / TAX_FACTOR).when(uninsured, F.lit(0.0)).otherwise(order_ins)
     line_ins = F.when(is_component, F.lit(0.0)).otherwise(line_ins)
     refund_line = is_refund & event & F.col("_event_ins").isNotNull()
     line_ins = F.when(refund_line, F.when(F.col("_ins_refunded") == 1, -F.col("_event_ins")).otherwise(F.lit(0.0))).otherwise(line_ins)
