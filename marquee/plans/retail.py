@@ -262,18 +262,31 @@ WHERE s.spend >= 300000
 
 
 def user_event_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per user: events, seconds from the first to the second event, and the mean gap between events."""
-    ev = read_table(spark, data_dir, "events").where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
-    w = Window.partitionBy("user_id").orderBy("ts", "event_id")
-    gaps = ev.select(
-        "user_id",
-        F.row_number().over(w).alias("_pos"),
-        F.timestamp_diff("MICROSECOND", F.col("ts"), F.lead("ts").over(w)).alias("_gap_us"),
+    """Per user: events, seconds from the first to the second event, and the mean gap between events.
+
+    No window over a user's events: the mean of consecutive gaps is
+    (last - first) / (events - 1), and the first gap is 0 when two events
+    share the earliest time, else the next later time minus the earliest.
+    Both come from grouped aggregates (partial aggregation before the
+    shuffle) and one join back on the user, which AQE splits for a hot user.
+    """
+    ev = read_table(spark, data_dir, "events").where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select("user_id", "ts")
+    ends = ev.groupBy("user_id").agg(F.count(F.lit(1)).alias("events"), F.min("ts").alias("_first"), F.max("ts").alias("_last"))
+    second = (
+        ev.join(ends.select("user_id", "_first"), "user_id")
+        .groupBy("user_id")
+        .agg(
+            F.count(F.when(F.col("ts") == F.col("_first"), 1)).alias("_at_first"),
+            F.min(F.when(F.col("ts") > F.col("_first"), F.col("ts"))).alias("_next"),
+        )
     )
-    return gaps.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("events"),
-        (F.max(F.when(F.col("_pos") == 1, F.col("_gap_us"))) / 1e6).alias("first_gap"),
-        (F.avg("_gap_us") / 1e6).alias("mean_gap"),
+    span_us = F.timestamp_diff("MICROSECOND", F.col("_first"), F.col("_last"))
+    first_gap_us = F.when(F.col("_at_first") >= 2, F.lit(0)).otherwise(F.timestamp_diff("MICROSECOND", F.col("_first"), F.col("_next")))
+    return ends.join(second, "user_id").select(
+        "user_id",
+        "events",
+        F.when(F.col("events") > 1, first_gap_us / 1e6).alias("first_gap"),
+        F.when(F.col("events") > 1, span_us / (F.col("events") - 1) / 1e6).alias("mean_gap"),
     )
 
 
