@@ -77,6 +77,66 @@ def global_running_sum(
     return out.drop("_rs_pid", *[f"_rs_local{i}" for i in range(len(values))], *[f"_rs_offset{i}" for i in range(len(values))])
 
 
+def keyed_running_sum(
+    df: DataFrame,
+    key: str,
+    order: Sequence[Column],
+    value: str,
+    sum_out: str,
+    seq_out: str | None = None,
+    within: Column | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Per-key running sum (NULLs skipped) and position in ``order``, without one task per key.
+
+    ``key`` is an integral column; ``within`` is a number in [0, 1) that
+    never decreases along ``order`` inside a key (default 0). Rows are cut
+    into ranges of (key, within) at quantile bounds computed once on the
+    driver, so a key holding a large share of the rows spans several ranges
+    and tasks. Each range computes its running figures per key; only keys
+    cut by a bound (at most one per bound) carry totals in from earlier
+    ranges, through a table bounded by the number of ranges and broadcast.
+    The sum is NULL until the key's first non-NULL value, as in SQL.
+    """
+    n = partitions or _partitions(df)
+    frac = F.lit(0.0) if within is None else F.least(F.greatest(within.cast("double"), F.lit(0.0)), F.lit(0.999))
+    # Half of the unit interval keeps key + fraction exactly below the next key in double precision.
+    keyed = df.withColumn("_bk", F.col(key).cast("double") + F.lit(0.5) * frac)
+    bounds = _range_bounds(keyed, n)
+    cut_keys = sorted({int(math.floor(b)) for b in bounds})
+    ranged = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="_bk", outputCol="_rk", handleInvalid="keep").transform(keyed)
+    ranged = ranged.drop("_bk")
+    within_range = Window.partitionBy("_rk", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.select(
+        "*",
+        F.sum(value).over(within_range).alias("_ks_sum"),
+        F.count(value).over(within_range).alias("_ks_cnt"),
+        F.count(F.lit(1)).over(within_range).alias("_ks_pos"),
+    )
+    if cut_keys:
+        totals = (
+            ranged.where(F.col(key).isin(cut_keys))
+            .groupBy("_rk", key)
+            .agg(F.sum(value).alias("_t_sum"), F.count(value).alias("_t_cnt"), F.count(F.lit(1)).alias("_t_rows"))
+        )
+        earlier = Window.partitionBy(key).orderBy("_rk").rowsBetween(Window.unboundedPreceding, -1)
+        carried = totals.select(
+            "_rk", key,
+            F.sum("_t_sum").over(earlier).alias("_o_sum"),
+            F.sum("_t_cnt").over(earlier).alias("_o_cnt"),
+            F.sum("_t_rows").over(earlier).alias("_o_rows"),
+        ).where(F.col("_o_rows").isNotNull())
+        local = local.join(F.broadcast(carried), ["_rk", key], "left")
+    else:
+        local = local.select("*", *[F.lit(None).cast("long").alias(c) for c in ("_o_sum", "_o_cnt", "_o_rows")])
+    seen = F.col("_ks_cnt") + F.coalesce(F.col("_o_cnt"), F.lit(0))
+    total = F.coalesce(F.col("_ks_sum"), F.lit(0)) + F.coalesce(F.col("_o_sum"), F.lit(0))
+    out = local.withColumn(sum_out, F.when(seen > 0, total))
+    if seq_out:
+        out = out.withColumn(seq_out, (F.col("_ks_pos") + F.coalesce(F.col("_o_rows"), F.lit(0))).cast("int"))
+    return out.drop("_rk", "_ks_sum", "_ks_cnt", "_ks_pos", "_o_sum", "_o_cnt", "_o_rows")
+
+
 def running_sum(
     df: DataFrame, by: Sequence[str], order_cols: Sequence[str], value_col: str, out_col: str, descending: bool = False
 ) -> DataFrame:

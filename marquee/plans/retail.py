@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.operators.stats import keyed_running_sum
 from marquee.sources.tables import read_table
 
 
@@ -142,17 +143,20 @@ GROUP BY c.c_custkey
 
 
 def customer_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order with its position and the customer's cumulative order value up to it."""
+    """Each order with its position and the customer's cumulative order value up to it.
+
+    A keyed running sum over ranges of (customer, order date), so one very
+    active customer is spread over several tasks instead of one window.
+    """
     o = read_table(spark, data_dir, "orders").where(F.col("o_custkey").isNotNull())
-    w = Window.partitionBy("o_custkey").orderBy(F.col("o_orderdate").asc_nulls_last(), F.col("o_orderkey"))
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return o.select(
-        "o_orderkey",
-        "o_custkey",
-        "o_orderdate",
-        F.row_number().over(w).alias("seq"),
-        F.sum("o_totalprice").over(running).alias("running_total"),
-    )
+    micros = F.unix_micros(F.col("o_orderdate").cast("timestamp"))
+    span = o.agg(F.min(micros).alias("lo"), F.max(micros).alias("hi")).first()
+    lo, hi = (span["lo"] or 0), (span["hi"] or 0)
+    # Position of the order date inside the date range, NULL dates last.
+    within = F.coalesce((micros - F.lit(lo)) / F.lit(float(hi - lo + 1)), F.lit(0.999))
+    order = [F.col("o_orderdate").asc_nulls_last(), F.col("o_orderkey")]
+    ranked = keyed_running_sum(o, "o_custkey", order, "o_totalprice", "running_total", seq_out="seq", within=within)
+    return ranked.select("o_orderkey", "o_custkey", "o_orderdate", "seq", "running_total")
 
 
 CUSTOMER_RUNNING_TOTALS_SQL = """

@@ -53,3 +53,33 @@ def test_pairwise_correlations_null_and_constant(spark):
     assert out[("a", "b")]["correlation"] is None and out[("a", "b")]["n"] == 4
     assert out[("a", "c")]["n"] == 3
     assert out[("a", "c")]["correlation"] == pytest.approx(np.corrcoef([1, 3, 4], [1, 5, 2])[0, 1])
+
+
+def test_keyed_running_sum_with_a_hot_key(spark):
+    from pyspark.sql import functions as F
+
+    from marquee.operators.stats import keyed_running_sum
+
+    rng = np.random.default_rng(9)
+    n = 30000
+    # Made-up rows: key 7 holds a third of them; some values are NULL.
+    keys = np.where(np.arange(n) % 3 == 0, 7, rng.integers(0, 400, n))
+    t = rng.integers(0, 10_000, n)
+    vals = rng.normal(size=n)
+    vals[rng.random(n) < 0.05] = np.nan
+    pdf = pd.DataFrame({"k": keys, "t": t, "id": np.arange(n), "v": vals})
+    df = spark.createDataFrame(pdf).withColumn("v", F.when(~F.isnan("v"), F.col("v")))
+    within = F.col("t") / F.lit(10_000.0)
+    got = keyed_running_sum(df, "k", [F.col("t"), F.col("id")], "v", "cum", seq_out="seq", within=within, partitions=16).toPandas()
+    want = pdf.sort_values(["k", "t", "id"]).copy()
+    want["seq"] = want.groupby("k").cumcount() + 1
+    # SQL's running SUM skips NULLs: a NULL row carries the total so far.
+    want["cum"] = want.groupby("k")["v"].transform(lambda s: s.fillna(0.0).cumsum())
+    seen = want.groupby("k")["v"].transform(lambda s: s.notna().cumsum())
+    want.loc[seen == 0, "cum"] = np.nan
+    merged = want.merge(got, on="id", suffixes=("_w", "_g"))
+    assert len(merged) == n
+    assert (merged["seq_w"] == merged["seq_g"]).all()
+    both = merged["cum_w"].notna()
+    assert (both == merged["cum_g"].notna()).all()
+    assert np.allclose(merged.loc[both, "cum_w"], merged.loc[both, "cum_g"], rtol=1e-9, atol=1e-9)
