@@ -255,3 +255,27 @@ CHANNEL_VALUE_COUNTS_SQL = """
 SELECT upper(trim(sales_channel)) AS value, count(*) AS lines, count(*)::DOUBLE / (SELECT count(*) FROM ticket_lines) AS proportion
 FROM ticket_lines GROUP BY 1
 """
+
+# Ticket scope in SQL: sale and refund lines of ticket kinds, cancellation insurance excluded.
+_SCOPE_SQL = (
+    "t_operation_type IN ('SALE', 'REFUND') AND t_operation_kind IN ('SINGLE_ENTRY', 'PRODUCT_COMPOSITION', 'SIMPLE_PRODUCT') "
+    "AND product_code <> 'INS_CANCEL'"
+)
+
+PRODUCT_PARETO_SQL = f"""
+WITH p AS (SELECT product_code, CAST(sum(net_sold_t_qty) - sum(net_sold_c_qty) AS BIGINT) AS paid
+           FROM ticket_lines WHERE {_SCOPE_SQL} GROUP BY product_code),
+r AS (SELECT *, CAST(row_number() OVER (ORDER BY paid DESC, product_code ASC) AS INTEGER) AS rank,
+             paid::DOUBLE / sum(paid) OVER () AS share FROM p)
+SELECT product_code, paid, rank, share, sum(share) OVER (ORDER BY rank ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_share
+FROM r
+"""
+
+TOPIC_CHANNEL_CROSSTAB_SQL = f"""
+WITH t AS (SELECT coalesce(topic, '(none)') AS topic, coalesce(upper(trim(sales_channel)), '(none)') AS channel, file_number
+           FROM ticket_lines WHERE {_SCOPE_SQL})
+SELECT topic, channel, count(DISTINCT file_number) AS orders FROM t GROUP BY topic, channel
+UNION ALL SELECT topic, 'ALL', count(DISTINCT file_number) FROM t GROUP BY topic
+UNION ALL SELECT 'ALL', channel, count(DISTINCT file_number) FROM t GROUP BY channel
+UNION ALL SELECT 'ALL', 'ALL', count(DISTINCT file_number) FROM t
+"""

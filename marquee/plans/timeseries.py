@@ -530,3 +530,24 @@ SELECT date, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) A
        CAST(year(date) * 10000 + month(date) * 100 + day(date) AS INTEGER) AS date_key
 FROM days
 """
+
+DAILY_REVENUE_CHANGE_SQL = """
+WITH scoped AS (
+  SELECT CAST(reference_date AS DATE) AS day, net_sold_tkt_amt_itx FROM ticket_lines
+  WHERE t_operation_type IN ('SALE', 'REFUND') AND t_operation_kind IN ('SINGLE_ENTRY', 'PRODUCT_COMPOSITION', 'SIMPLE_PRODUCT')
+    AND product_code <> 'INS_CANCEL' AND reference_date IS NOT NULL),
+days AS (SELECT CAST(d AS DATE) AS day FROM (SELECT min(day) lo, max(day) hi FROM scoped), generate_series(lo, hi, INTERVAL 1 DAY) s(d)),
+daily AS (SELECT d.day, coalesce(sum(s.net_sold_tkt_amt_itx), 0.0) AS revenue FROM days d LEFT JOIN scoped s USING (day) GROUP BY d.day)
+SELECT day, revenue, revenue - lag(revenue) OVER (ORDER BY day) AS change,
+       (revenue - lag(revenue) OVER (ORDER BY day)) / nullif(lag(revenue) OVER (ORDER BY day), 0) AS pct_change
+FROM daily
+"""
+
+WEEKLY_PRODUCT_SALES_SQL = """
+SELECT product_code, CAST(CAST(reference_date AS DATE) + CAST((7 - isodow(reference_date)) % 7 AS INTEGER) AS DATE) AS week_end,
+       CAST(sum(net_sold_t_qty) AS BIGINT) AS quantity, sum(net_sold_tkt_amt_itx) AS revenue
+FROM ticket_lines
+WHERE t_operation_type = 'SALE' AND t_operation_kind IN ('SINGLE_ENTRY', 'PRODUCT_COMPOSITION', 'SIMPLE_PRODUCT')
+  AND product_code <> 'INS_CANCEL' AND net_sold_t_qty > 0
+GROUP BY 1, 2
+"""

@@ -13,6 +13,11 @@ CASES = [
     (warehouse.duplicate_line_audit, warehouse.DUPLICATE_LINE_AUDIT_SQL),
     (customers.rfm_metrics, customers.RFM_METRICS_SQL),
     (timeseries.calendar_dimension, timeseries.CALENDAR_DIMENSION_SQL),
+    (sales_stats.product_pareto, sales_stats.PRODUCT_PARETO_SQL),
+    (sales_stats.topic_channel_crosstab, sales_stats.TOPIC_CHANNEL_CROSSTAB_SQL),
+    (timeseries.daily_revenue_change, timeseries.DAILY_REVENUE_CHANGE_SQL),
+    (timeseries.weekly_product_sales, timeseries.WEEKLY_PRODUCT_SALES_SQL),
+    (churn.churn_peak_period, churn.CHURN_PEAK_PERIOD_SQL),
 ]
 
 
