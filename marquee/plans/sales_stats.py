@@ -279,3 +279,23 @@ UNION ALL SELECT topic, 'ALL', count(DISTINCT file_number) FROM t GROUP BY topic
 UNION ALL SELECT 'ALL', channel, count(DISTINCT file_number) FROM t GROUP BY channel
 UNION ALL SELECT 'ALL', 'ALL', count(DISTINCT file_number) FROM t
 """
+
+REVENUE_MIX_BY_CHANNEL_SQL = f"""
+WITH g AS (SELECT topic, upper(trim(sales_channel)) AS channel, sum(net_sold_tkt_amt_itx) AS revenue
+           FROM ticket_lines WHERE {_SCOPE_SQL} GROUP BY 1, 2)
+SELECT topic, channel, revenue, revenue / nullif(sum(revenue) OVER (PARTITION BY topic), 0) AS share FROM g
+"""
+
+PRICE_BOX_SUMMARY_SQL = """
+WITH v AS (SELECT topic, unit_amt_itx AS x FROM ticket_lines
+           WHERE t_operation_type = 'SALE' AND t_operation_kind IN ('SINGLE_ENTRY', 'PRODUCT_COMPOSITION', 'SIMPLE_PRODUCT')
+             AND product_code <> 'INS_CANCEL' AND unit_amt_itx > 0),
+q AS (SELECT topic, count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3
+      FROM v GROUP BY topic)
+SELECT q.topic, q.n, q.q1, q.median, q.q3, q.q3 - q.q1 AS iqr,
+       min(v.x) FILTER (WHERE v.x >= q.q1 - 1.5 * (q.q3 - q.q1)) AS lower_whisker,
+       max(v.x) FILTER (WHERE v.x <= q.q3 + 1.5 * (q.q3 - q.q1)) AS upper_whisker,
+       count(*) FILTER (WHERE v.x < q.q1 - 1.5 * (q.q3 - q.q1) OR v.x > q.q3 + 1.5 * (q.q3 - q.q1)) AS outliers
+FROM q JOIN v ON v.topic IS NOT DISTINCT FROM q.topic
+GROUP BY q.topic, q.n, q.q1, q.median, q.q3
+"""

@@ -278,3 +278,14 @@ SELECT g.file_number, CAST(count(*) AS INTEGER) AS repeated_groups, CAST(sum(g.n
 FROM groups g JOIN orders o ON o.file_number IS NOT DISTINCT FROM g.file_number
 WHERE g.n >= 2 GROUP BY g.file_number, o.lines
 """
+
+RECONCILE_PAYMENTS_SQL = """
+WITH s AS (SELECT file_number, sum(net_sold_tkt_amt_itx) AS sales_amount FROM ticket_lines GROUP BY file_number),
+p AS (SELECT file_number, sum(payment_amt_itx) AS paid_amount FROM (SELECT DISTINCT * FROM payments) GROUP BY file_number)
+SELECT coalesce(s.file_number, p.file_number) AS file_number, coalesce(s.sales_amount, 0.0) AS sales_amount,
+       coalesce(p.paid_amount, 0.0) AS paid_amount, coalesce(p.paid_amount, 0.0) - coalesce(s.sales_amount, 0.0) AS difference,
+       CASE WHEN p.file_number IS NULL THEN 'NO_PAYMENT' WHEN s.file_number IS NULL THEN 'NO_SALE'
+            WHEN abs(coalesce(p.paid_amount, 0.0) - coalesce(s.sales_amount, 0.0)) < 1 THEN 'MATCH'
+            WHEN coalesce(p.paid_amount, 0.0) - coalesce(s.sales_amount, 0.0) > 0 THEN 'OVER' ELSE 'SHORT' END AS status
+FROM s FULL OUTER JOIN p ON s.file_number = p.file_number
+"""

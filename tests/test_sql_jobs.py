@@ -18,6 +18,9 @@ CASES = [
     (timeseries.daily_revenue_change, timeseries.DAILY_REVENUE_CHANGE_SQL),
     (timeseries.weekly_product_sales, timeseries.WEEKLY_PRODUCT_SALES_SQL),
     (churn.churn_peak_period, churn.CHURN_PEAK_PERIOD_SQL),
+    (sales_stats.revenue_mix_by_channel, sales_stats.REVENUE_MIX_BY_CHANNEL_SQL),
+    (sales_stats.price_box_summary, sales_stats.PRICE_BOX_SUMMARY_SQL),
+    (warehouse.reconcile_payments, warehouse.RECONCILE_PAYMENTS_SQL),
 ]
 
 
