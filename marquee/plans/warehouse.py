@@ -204,7 +204,7 @@ def event_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event: price range, sessions, purchase lead time, paid tickets, capacity, sell-through and label."""
     raw = lines(spark, data_dir).where(is_ticket_scope())
     sale = F.col("t_operation_type") == "SALE"
-    lead = F.timestamp_diff("SECOND", F.col("reference_date"), F.col("product_date_time")) / 86400.0
+    lead = F.timestamp_diff("MICROSECOND", F.col("reference_date"), F.col("product_date_time")) / 86_400e6
     per_event = raw.groupBy(id_long("t_product_id").alias("product_id")).agg(
         F.min(F.when(sale & (F.col("unit_amt_itx") > 0), F.col("unit_amt_itx"))).alias("min_price"),
         F.max(F.when(sale & (F.col("unit_amt_itx") > 0), F.col("unit_amt_itx"))).alias("max_price"),
@@ -289,3 +289,31 @@ SELECT coalesce(s.file_number, p.file_number) AS file_number, coalesce(s.sales_a
             WHEN coalesce(p.paid_amount, 0.0) - coalesce(s.sales_amount, 0.0) > 0 THEN 'OVER' ELSE 'SHORT' END AS status
 FROM s FULL OUTER JOIN p ON s.file_number = p.file_number
 """
+
+EVENT_SCORECARD_SQL = """
+WITH scoped AS (
+  SELECT * FROM ticket_lines
+  WHERE t_operation_type IN ('SALE', 'REFUND') AND t_operation_kind IN ('SINGLE_ENTRY', 'PRODUCT_COMPOSITION', 'SIMPLE_PRODUCT')
+    AND product_code <> 'INS_CANCEL'),
+e AS (
+  SELECT CAST(t_product_id AS BIGINT) AS product_id,
+         min(unit_amt_itx) FILTER (WHERE t_operation_type = 'SALE' AND unit_amt_itx > 0) AS min_price,
+         max(unit_amt_itx) FILTER (WHERE t_operation_type = 'SALE' AND unit_amt_itx > 0) AS max_price,
+         CAST(count(DISTINCT t_performance_id) AS INTEGER) AS sessions,
+         avg((epoch_us(product_date_time) - epoch_us(reference_date)) / 86400e6)
+           FILTER (WHERE t_operation_type = 'SALE' AND product_date_time IS NOT NULL) AS mean_lead_days,
+         CAST(sum(net_sold_t_qty) - sum(net_sold_c_qty) AS BIGINT) AS paid_tickets
+  FROM scoped GROUP BY 1),
+u AS (
+  SELECT CAST(t_product_id AS BIGINT) AS product_id, capacity,
+         row_number() OVER (PARTITION BY CAST(t_product_id AS BIGINT), CAST(t_performance_id AS BIGINT), upper(trim(logical_seat_category))
+                            ORDER BY updated_at DESC, capacity DESC NULLS LAST) AS rn
+  FROM event_capacity),
+c AS (SELECT product_id, CAST(sum(capacity) AS DOUBLE) AS capacity FROM u WHERE rn = 1 GROUP BY product_id)
+SELECT e.product_id, e.min_price, e.max_price, e.sessions, e.mean_lead_days, e.paid_tickets, c.capacity,
+       e.paid_tickets / nullif(c.capacity, 0) AS sell_through,
+       CASE WHEN e.paid_tickets / nullif(c.capacity, 0) IS NULL THEN NULL
+            WHEN e.paid_tickets / nullif(c.capacity, 0) > 0.75 THEN 'success'
+            WHEN e.paid_tickets / nullif(c.capacity, 0) >= 0.65 THEN 'break_even' ELSE 'failure' END AS label
+FROM e LEFT JOIN c ON c.product_id = e.product_id
+"""

@@ -21,6 +21,7 @@ CASES = [
     (sales_stats.revenue_mix_by_channel, sales_stats.REVENUE_MIX_BY_CHANNEL_SQL),
     (sales_stats.price_box_summary, sales_stats.PRICE_BOX_SUMMARY_SQL),
     (warehouse.reconcile_payments, warehouse.RECONCILE_PAYMENTS_SQL),
+    (warehouse.event_scorecard, warehouse.EVENT_SCORECARD_SQL),
 ]
 
 
