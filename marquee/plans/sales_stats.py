@@ -299,3 +299,11 @@ SELECT q.topic, q.n, q.q1, q.median, q.q3, q.q3 - q.q1 AS iqr,
 FROM q JOIN v ON v.topic IS NOT DISTINCT FROM q.topic
 GROUP BY q.topic, q.n, q.q1, q.median, q.q3
 """
+
+ORDER_REVENUE_IQR_OUTLIERS_SQL = f"""
+WITH o AS (SELECT file_number, sum(net_sold_tkt_amt_itx) AS revenue FROM ticket_lines WHERE {_SCOPE_SQL} GROUP BY file_number),
+q AS (SELECT quantile_cont(revenue, 0.25) AS q1, quantile_cont(revenue, 0.75) AS q3 FROM o),
+f AS (SELECT q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence FROM q)
+SELECT o.file_number, o.revenue, f.lower_fence, f.upper_fence, CASE WHEN o.revenue < f.lower_fence THEN 'low' ELSE 'high' END AS side
+FROM o, f WHERE o.revenue < f.lower_fence OR o.revenue > f.upper_fence
+"""

@@ -22,6 +22,7 @@ CASES = [
     (sales_stats.price_box_summary, sales_stats.PRICE_BOX_SUMMARY_SQL),
     (warehouse.reconcile_payments, warehouse.RECONCILE_PAYMENTS_SQL),
     (warehouse.event_scorecard, warehouse.EVENT_SCORECARD_SQL),
+    (sales_stats.order_revenue_iqr_outliers, sales_stats.ORDER_REVENUE_IQR_OUTLIERS_SQL),
 ]
 
 
