@@ -307,3 +307,17 @@ f AS (SELECT q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_
 SELECT o.file_number, o.revenue, f.lower_fence, f.upper_fence, CASE WHEN o.revenue < f.lower_fence THEN 'low' ELSE 'high' END AS side
 FROM o, f WHERE o.revenue < f.lower_fence OR o.revenue > f.upper_fence
 """
+
+ORDER_REVENUE_HISTOGRAM_SQL = f"""
+WITH o AS (SELECT file_number, sum(net_sold_tkt_amt_itx) AS revenue FROM ticket_lines WHERE {_SCOPE_SQL} GROUP BY file_number),
+b AS (SELECT min(revenue) AS lo, max(revenue) AS hi, count(*) AS n FROM o),
+bins AS (SELECT CAST(i AS INTEGER) AS bin FROM range(1, 21) t(i)),
+assigned AS (
+  SELECT CASE WHEN b.hi = b.lo THEN 1
+              ELSE greatest(1, least(20, CAST(ceil((o.revenue - b.lo) / ((b.hi - b.lo) / 20)) AS INTEGER))) END AS bin
+  FROM o, b)
+SELECT bins.bin, b.lo + (bins.bin - 1) * ((b.hi - b.lo) / 20) AS lower, b.lo + bins.bin * ((b.hi - b.lo) / 20) AS upper,
+       count(a.bin) AS orders, 100.0 * count(a.bin) / b.n AS pct
+FROM bins CROSS JOIN b LEFT JOIN assigned a ON a.bin = bins.bin
+GROUP BY bins.bin, b.lo, b.hi, b.n
+"""

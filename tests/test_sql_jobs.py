@@ -23,6 +23,7 @@ CASES = [
     (warehouse.reconcile_payments, warehouse.RECONCILE_PAYMENTS_SQL),
     (warehouse.event_scorecard, warehouse.EVENT_SCORECARD_SQL),
     (sales_stats.order_revenue_iqr_outliers, sales_stats.ORDER_REVENUE_IQR_OUTLIERS_SQL),
+    (sales_stats.order_revenue_histogram, sales_stats.ORDER_REVENUE_HISTOGRAM_SQL),
 ]
 
 
