@@ -397,3 +397,14 @@ SELECT t_order_contact_id AS contact_id, max(reference_date) AS last_purchase,
        CAST(sum(net_sold_t_qty) AS BIGINT) AS frequency, sum(net_sold_tkt_amt_itx) AS monetary
 FROM scoped GROUP BY 1
 """
+
+BUILD_BASKETS_SQL = """
+WITH q AS (
+  SELECT t_order_contact_id AS contact_id, CAST(reference_date AS DATE) AS basket_date, product_code, sum(net_sold_t_qty) AS qty
+  FROM ticket_lines
+  WHERE t_operation_type IN ('SALE', 'REFUND') AND t_operation_kind IN ('SINGLE_ENTRY', 'PRODUCT_COMPOSITION', 'SIMPLE_PRODUCT')
+    AND product_code <> 'INS_CANCEL' AND t_order_contact_id IS NOT NULL
+  GROUP BY 1, 2, 3)
+SELECT contact_id, basket_date, list_sort(list(product_code)) AS items, CAST(count(*) AS INTEGER) AS n_items
+FROM q WHERE qty > 0 GROUP BY 1, 2
+"""

@@ -551,3 +551,18 @@ WHERE t_operation_type = 'SALE' AND t_operation_kind IN ('SINGLE_ENTRY', 'PRODUC
   AND product_code <> 'INS_CANCEL' AND net_sold_t_qty > 0
 GROUP BY 1, 2
 """
+
+LONGEST_WEEKLY_STREAK_SQL = """
+WITH w AS (
+  SELECT DISTINCT product_code, CAST(CAST(reference_date AS DATE) + CAST((7 - isodow(reference_date)) % 7 AS INTEGER) AS DATE) AS week_end
+  FROM ticket_lines
+  WHERE t_operation_type = 'SALE' AND t_operation_kind IN ('SINGLE_ENTRY', 'PRODUCT_COMPOSITION', 'SIMPLE_PRODUCT')
+    AND product_code <> 'INS_CANCEL' AND net_sold_t_qty > 0),
+g AS (SELECT product_code, week_end,
+             CASE WHEN date_diff('day', lag(week_end) OVER (PARTITION BY product_code ORDER BY week_end), week_end) = 7 THEN 0 ELSE 1 END AS brk
+      FROM w),
+r AS (SELECT product_code, sum(brk) OVER (PARTITION BY product_code ORDER BY week_end) AS run FROM g),
+runs AS (SELECT product_code, run, count(*) AS len FROM r GROUP BY 1, 2)
+SELECT product_code, CAST(sum(len) AS INTEGER) AS periods, CAST(max(len) - 1 AS INTEGER) AS longest_streak, sum(len) > 20 AS long_series
+FROM runs GROUP BY product_code
+"""

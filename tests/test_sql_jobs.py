@@ -24,6 +24,8 @@ CASES = [
     (warehouse.event_scorecard, warehouse.EVENT_SCORECARD_SQL),
     (sales_stats.order_revenue_iqr_outliers, sales_stats.ORDER_REVENUE_IQR_OUTLIERS_SQL),
     (sales_stats.order_revenue_histogram, sales_stats.ORDER_REVENUE_HISTOGRAM_SQL),
+    (timeseries.longest_weekly_streak, timeseries.LONGEST_WEEKLY_STREAK_SQL),
+    (customers.build_baskets, customers.BUILD_BASKETS_SQL),
 ]
 
 
