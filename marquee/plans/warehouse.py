@@ -317,3 +317,18 @@ SELECT e.product_id, e.min_price, e.max_price, e.sessions, e.mean_lead_days, e.p
             WHEN e.paid_tickets / nullif(c.capacity, 0) >= 0.65 THEN 'break_even' ELSE 'failure' END AS label
 FROM e LEFT JOIN c ON c.product_id = e.product_id
 """
+
+LATEST_CAPACITY_SQL = """
+WITH u AS (
+  SELECT CAST(t_product_id AS BIGINT) AS product_id, CAST(t_performance_id AS BIGINT) AS performance_id,
+         upper(trim(logical_seat_category)) AS seat_category, capacity, updated_at
+  FROM event_capacity),
+a AS (SELECT product_id, performance_id, seat_category, CAST(count(*) AS INTEGER) AS revisions, max(updated_at) AS last_update
+      FROM u GROUP BY 1, 2, 3),
+c AS (SELECT product_id, performance_id, seat_category, capacity
+      FROM (SELECT *, row_number() OVER (PARTITION BY product_id, performance_id, seat_category ORDER BY updated_at DESC, capacity DESC) AS rn
+            FROM u WHERE capacity IS NOT NULL)
+      WHERE rn = 1)
+SELECT a.product_id, a.performance_id, a.seat_category, CAST(c.capacity AS DOUBLE) AS capacity, a.revisions, a.last_update
+FROM a LEFT JOIN c USING (product_id, performance_id, seat_category)
+"""

@@ -26,6 +26,7 @@ CASES = [
     (sales_stats.order_revenue_histogram, sales_stats.ORDER_REVENUE_HISTOGRAM_SQL),
     (timeseries.longest_weekly_streak, timeseries.LONGEST_WEEKLY_STREAK_SQL),
     (customers.build_baskets, customers.BUILD_BASKETS_SQL),
+    (warehouse.latest_capacity, warehouse.LATEST_CAPACITY_SQL),
 ]
 
 
