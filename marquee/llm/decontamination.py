@@ -24,45 +24,56 @@ WINDOW_WORDS = 8
 LEAST_SHARE = 0.5
 # Benchmark windows up to this number (some 100 MB) are broadcast; more are joined by shuffle.
 BROADCAST_WINDOWS = 2_000_000
-# Units of measure that follow a number.
-UNITS = "km|m|cm|mm|miles?|feet|ft|inch(?:es)?|kg|g|mg|lbs?|pounds?|tons?|litres?|liters?|l|ml|hours?|minutes?|seconds?|days?|weeks?|months?|years?|dollars?|euros?|cents?|percent|degrees?"
+# Units of measure.
+UNITS = (
+    "km", "m", "cm", "mm", "mile", "miles", "feet", "ft", "inch", "inches", "kg", "g", "mg", "lb", "lbs", "pound", "pounds", "ton", "tons",
+    "litre", "litres", "liter", "liters", "l", "ml", "hour", "hours", "minute", "minutes", "second", "seconds", "day", "days", "week", "weeks",
+    "month", "months", "year", "years", "dollar", "dollars", "euro", "euros", "cent", "cents", "percent", "degree", "degrees",
+)
+# What stands for a number, a name and a unit in a template; all other words are their hashes.
+NUMBER, NAME, UNIT = 0, 1, 2
+# ASCII that parts words. Points and commas inside numbers do not; ``^`` marks names.
+_BREAK = r"(?:[\x00-\x2B\x2D\x2F\x3A-\x40\x5B-\x5D\x5F\x60\x7B-\x7F]|[.,](?!\d))+"
 
-# Marks before slot words: names and units. A number needs none.
-NAME, UNIT = "^", "~"
 
+def marked_words(text: Column) -> Column:
+    """Words in order; a capitalised word inside a sentence, where a word or comma stands before it, starts with ``^``."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"([\p{L}\d,;] )(\p{Lu}\p{Ll})", r"$1\^$2"), _BREAK), "")
 
-def slot_words(text: Column) -> Column:
-    """Lower-case words in order; numbers stay, names start with ``^``, units with ``~``.
-
-    A name is a capitalised word inside a sentence: a word or comma stands before it.
-    """
-    joined = F.regexp_replace(text, r"(\d)[.,](?=\d)", "$1")
-    named = F.regexp_replace(joined, r"(?<=[\p{L}\d,;] )(\p{Lu}\p{Ll}+)", r" \^$1")
-    measured = F.regexp_replace(F.lower(named), rf"(?<=\d)\s?({UNITS})\b", " ~$1")
-    return F.filter(F.split(measured, r"[^\p{L}\p{N}\^~]+"), lambda w: w != "")
 
+def template_word(word: Column) -> Column:
+    """Number, name or unit placeholder, or the hash of the lower-case word."""
+    small = F.lower(word)
+    return (
+        F.when(word < ":", F.lit(NUMBER)).when(word.startswith("^"), F.lit(NAME)).when(small.isin(*UNITS), F.lit(UNIT)).otherwise(F.xxhash64(small))
+    )
 
-def template_words(words: Column) -> Column:
-    """Slot words with their values taken out."""
-    text = F.regexp_replace(F.array_join(words, " "), r"(?<=[\^~])\S+", "")
-    return F.split(F.regexp_replace(text, r"\d+", "0"), " ")
 
+def with_window_hashes(df: DataFrame, length: int) -> DataFrame:
+    """Adds ``hashes`` of all runs of ``length`` elements of ``codes``, built from runs of half the length.
 
-def _windows(words: Column, length: int) -> Column:
-    starts = F.when(F.size(words) >= length, F.sequence(F.lit(0), F.size(words) - length)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(words, i + 1, length)).alias("hash")))
+    Every step is a column of its own, so it is computed once.
+    """
+    size, df = 1, df.withColumn("hashes", F.col("codes"))
+    while size < length:
+        step = min(size, length - size)
+        n = F.greatest(F.size("hashes") - step, F.lit(0))
+        both = F.zip_with(F.slice("hashes", F.lit(1), n), F.slice("hashes", F.lit(step + 1), n), lambda a, b: F.xxhash64(a, b))
+        size, df = size + step, df.withColumn("hashes", both)
+    return df
 
 
-def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def benchmark_windows(benchmark: DataFrame, path: str, window: int = WINDOW_WORDS) -> DataFrame:
     """(item_id, hash, at, length, windows) of every template window; an item shorter than one is a window itself."""
-    items = benchmark.where("item_id IS NOT NULL").select("item_id", slot_words(F.col("text")).alias("slots")).dropDuplicates(["item_id"])
-    items = items.where(F.size("slots") > 0).withColumn("words", template_words(F.col("slots")))
-    length = F.least(F.size("words"), F.lit(window))
-    starts = F.sequence(F.lit(0), F.size("words") - length)
-    rows = items.withColumns({"length": length, "windows": F.size(starts)}).withColumn("at", F.explode(starts))
-    inside = F.slice("words", F.col("at") + 1, F.col("length"))
-    literal = F.size(F.filter(inside, lambda w: ~w.isin("0", NAME, UNIT)))
-    return rows.where(2 * literal >= F.col("length")).select("item_id", F.xxhash64(inside).alias("hash"), F.col("at").alias("item_at"), "length", "windows", "slots")
+    items = benchmark.where("item_id IS NOT NULL").select("item_id", marked_words(F.col("text")).alias("slots")).dropDuplicates(["item_id"])
+    items = write_and_reload(items.withColumn("codes", F.transform("slots", template_word)), f"{path}/items").where(F.size("slots") > 0)
+    by_length = [
+        with_window_hashes(items.where(F.size("codes") >= n if n == window else F.size("codes") == n), n).withColumn("length", F.lit(n))
+        for n in range(1, window + 1)
+    ]
+    rows = reduce(DataFrame.unionByName, by_length).select("*", F.size("hashes").alias("windows"), F.posexplode("hashes").alias("at", "hash"))
+    literal = F.size(F.filter(F.slice("codes", F.col("at") + 1, F.col("length")), lambda c: ~c.isin(NUMBER, NAME, UNIT)))
+    return rows.where(2 * literal >= F.col("length")).select("item_id", "hash", F.col("at").alias("item_at"), "length", "windows", "slots")
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, least: float = LEAST_SHARE) -> DataFrame:
@@ -76,14 +87,15 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     """
     spark = docs.sparkSession
     path = work_path(spark, "benchmark-matches", fresh=True)
-    windows = write_and_reload(benchmark_windows(benchmark, window), f"{path}/windows")
+    windows = write_and_reload(benchmark_windows(benchmark, path, window), f"{path}/windows")
     texts = docs.select(row_key().alias("doc_key"), F.col("doc_id"), "text")
     lengths = sorted(r[0] for r in windows.select("length").distinct().collect())  # 1 to ``window``
     if not lengths:
         lengths = [window]
-    words = texts.where("text IS NOT NULL").select("doc_key", template_words(slot_words(F.col("text"))).alias("words"))
-    found = reduce(lambda a, b: F.concat(a, b), [_windows(F.col("words"), n) for n in lengths])
-    placed = words.select("doc_key", F.explode(found).alias("w")).select("doc_key", "w.at", "w.hash")
+    codes = texts.where("text IS NOT NULL").select("doc_key", marked_words(F.col("text")).alias("words"))
+    codes = codes.select("doc_key", F.transform("words", template_word).alias("codes"))
+    # The outer form spares a filter that would compute all hashes a second time.
+    placed = reduce(DataFrame.union, [with_window_hashes(codes, n).select("doc_key", F.posexplode_outer("hashes").alias("at", "hash")) for n in lengths])
     wanted = windows.select("hash", "item_id", "item_at", "windows")
     if wanted.count() <= BROADCAST_WINDOWS:
         wanted = F.broadcast(wanted)
@@ -95,10 +107,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     likely = write_and_reload(items.select("doc_key", "item_id", share.alias("share"), "shift").where(F.col("share") >= least), f"{path}/likely")
 
     slots = windows.select("item_id", "slots").dropDuplicates(["item_id"])
-    both = texts.join(likely, "doc_key").join(slots, "item_id").withColumn("own", slot_words(F.col("text"))).drop("text")
+    both = texts.join(likely, "doc_key").join(slots, "item_id").withColumn("own", marked_words(F.col("text"))).drop("text")
+    both = write_and_reload(both, f"{path}/compared")
     pairs = F.transform(F.sequence(F.lit(0), F.size("slots") - 1), lambda i: F.struct(F.get("slots", i).alias("item"), F.get("own", i + F.col("shift")).alias("doc")))
-    slot = r"^(\^|~|\d)"
-    filled = F.array_distinct(F.filter(pairs, lambda p: p["item"].rlike(slot) & p["doc"].rlike(slot)))
+    slot = lambda c: template_word(c).isin(NUMBER, NAME, UNIT)
+    filled = F.array_distinct(F.filter(pairs, lambda p: slot(p["item"]) & slot(p["doc"])))
     values = F.array_distinct(F.transform(filled, lambda p: p["item"]))
     changed = F.exists(filled, lambda p: p["item"] != p["doc"])
     # One slot in five may disagree: edits move words, and the slots after them.
