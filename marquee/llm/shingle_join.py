@@ -25,7 +25,6 @@ import heapq
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +44,8 @@ LEVEL_RATIO = 1.5
 SIGNATURE_BYTES = 6
 # Sets searched together in one task.
 BLOCK_SETS = 6000
+# Short lists are merged on a heap up to so many ids; longer ones by a merge sort, which gives the same.
+HEAP_IDS = 4096
 
 
 def _levels(longest: int) -> np.ndarray:
@@ -149,28 +150,36 @@ def _meet(table: pa.Table) -> pa.Table:
     return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
 
-def divide_skip(query: list[np.ndarray], need: int, mu: float = 0.01) -> Iterator[tuple[int, int]]:
-    """Ids that occur in at least ``need`` of the sorted lists, with their number of occurrences.
+def divide_skip(ids: np.ndarray, lists: np.ndarray, need: int, mu: float = 0.01) -> tuple[np.ndarray, np.ndarray]:
+    """Ids in at least ``need`` of some sorted lists, and the number of lists that hold them.
 
-    The longest lists are set aside and only probed by binary search, for ids
-    that the heap merge of the others finds often enough.
+    ``lists`` names the list of each id; lists follow one another, each in order.
+    The longest lists are set aside and only probed by binary search, for the ids
+    that a merge of the others finds often enough.
     """
-    lists = sorted((x for x in query if len(x)), key=len)
-    if len(lists) < need:
-        return
-    aside = min(need - 1, int(need / (mu * math.log2(len(lists[-1]) + 1) + 1)))
-    short, long = lists[: len(lists) - aside], lists[len(lists) - aside :]
-    for item, times in groupby(heapq.merge(*(x.tolist() for x in short))):
-        count = sum(1 for _ in times)
-        if count < need - aside:
-            continue
-        for left, probed in zip(range(len(long), 0, -1), long):
-            if count + left < need:
-                break
-            at = int(np.searchsorted(probed, item))
-            count += at < len(probed) and int(probed[at]) == item
-        if count >= need:
-            yield item, count
+    none = np.zeros(0, np.int64)
+    names, starts, sizes = np.unique(lists, return_index=True, return_counts=True)
+    if len(names) < need:
+        return none, none
+    aside = min(need - 1, int(need / (mu * math.log2(sizes.max() + 1) + 1)))
+    by_size = np.argsort(sizes, kind="stable")
+    short, long = by_size[: len(names) - aside], by_size[len(names) - aside :]
+    runs = [ids[starts[i] : starts[i] + sizes[i]] for i in short]
+    if sizes[short].sum() <= HEAP_IDS:
+        merged = np.array(list(heapq.merge(*(r.tolist() for r in runs))), np.int64)
+    else:
+        merged = np.sort(np.concatenate(runs), kind="stable")
+    found, counts = np.unique(merged, return_counts=True)
+    likely = counts >= need - aside
+    found, counts = found[likely], counts[likely]
+    if len(found) and len(long):
+        span = int(ids.max()) + 1
+        keys = lists * span + ids
+        for part in np.array_split(np.sort(names[long]), -(-len(long) * len(found) // (1 << 20))):
+            wanted = part[:, None] * span + found[None, :]
+            counts = counts + (keys[np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)] == wanted).sum(0)
+    enough = counts >= need
+    return found[enough], counts[enough]
 
 
 def linked_sets(sets: list[np.ndarray], threshold: float, part: np.ndarray | None = None) -> list[tuple[int, int]]:
@@ -180,18 +189,18 @@ def linked_sets(sets: list[np.ndarray], threshold: float, part: np.ndarray | Non
     """
     sizes = np.array([len(s) for s in sets])
     order = np.argsort(sizes, kind="stable")
-    rank = np.empty(len(sets), np.int64)
-    rank[order] = np.arange(len(sets))
+    sizes = sizes[order]
     items = np.concatenate([sets[i] for i in order])
-    owner = np.repeat(np.arange(len(sets)), sizes[order])
+    owner = np.repeat(np.arange(len(sets)), sizes)
     by = np.argsort(items, kind="stable")
     owner = owner[by]
     starts = np.flatnonzero(np.r_[True, items[by][1:] != items[by][:-1]])
-    place = np.empty(len(items), np.int64)
-    place[by] = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(items)]))
-    ends = np.r_[starts[1:], len(items)]
+    # Where each set stands in the list of each of its items: what comes before is smaller or as large.
+    at = np.empty(len(items), np.int64)
+    at[by] = np.arange(len(items))
+    first = np.empty(len(items), np.int64)
+    first[by] = np.repeat(starts, np.diff(np.r_[starts, len(items)]))
     del items, by
-    sizes = sizes[order]
     group = np.arange(len(sets))
     side = None if part is None else part[order]
     begins = np.r_[0, np.cumsum(sizes)]
@@ -199,20 +208,21 @@ def linked_sets(sets: list[np.ndarray], threshold: float, part: np.ndarray | Non
     for q in range(len(sets)):
         n = int(sizes[q])
         need = max(1, math.ceil(threshold * n - 1e-9))
-        least = int(np.searchsorted(sizes, need))
-        mine = place[begins[q] : begins[q + 1]]
-        # Lists hold sets by size: what comes before q and is large enough may link.
-        found = [owner[s:e] for s, e in zip(starts[mine].tolist(), ends[mine].tolist()) if e - s > 1]
-        found = [x[(x >= least) & (x < q)] for x in found]
-        while True:
-            open_ = [x[group[x] != group[q]] for x in found]
-            if side is not None:
-                open_ = [x[side[x] != side[q]] for x in open_]
-            hit = next(((d, c) for d, c in divide_skip(open_, need) if c >= threshold * (n + sizes[d] - c) - 1e-9), None)
-            if hit is None:
-                break
-            links.append((int(order[q]), int(order[hit[0]])))
-            group[group == group[hit[0]]] = group[q]
+        start, before = first[begins[q] : begins[q + 1]], at[begins[q] : begins[q + 1]]
+        lengths = before - start
+        if (lengths > 0).sum() < need:
+            continue
+        lists = np.repeat(np.arange(n), lengths)
+        ids = owner[np.arange(len(lists)) + np.repeat(start - np.cumsum(lengths) + lengths, lengths)]
+        apart = (group != group[q]) & (sizes >= need)
+        if side is not None:
+            apart &= side != side[q]
+        open_ = apart[ids]
+        found, counts = divide_skip(ids[open_], lists[open_], need) if open_.any() else ((), ())
+        for d, c in zip(found, counts):
+            if group[d] != group[q] and c >= threshold * (n + sizes[d] - c) - 1e-9:
+                links.append((int(order[q]), int(order[d])))
+                group[group == group[d]] = group[q]
     return links
 
 
