@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accented capitals and the plain letter each folds to (same length, same order).
-ACCENTED_UPPER = "ÁÀÂÄÃÅÉÈÊËÍÌÎÏÓÒÔÖÕÚÙÛÜÑ"
-PLAIN_UPPER = "AAAAAAEEEEIIIIOOOOOUUUUN"
+_PLAIN = {c: unicodedata.normalize("NFD", c)[0] for c in map(chr, [*range(0xC0, 0x250), *range(0x1E00, 0x1F00)]) if c.isupper()}
+ACCENTED_UPPER = "".join(c for c, plain in _PLAIN.items() if plain.isascii())
+PLAIN_UPPER = "".join(plain for plain in _PLAIN.values() if plain.isascii())
 
 
 def _col(c: Column | str) -> Column:

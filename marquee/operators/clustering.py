@@ -39,14 +39,14 @@ def _close(a: Sequence[float], b: Sequence[float], tol: float = 1e-12) -> bool:
     return all(abs(x - y) <= tol * max(1.0, abs(x), abs(y)) for x, y in zip(a, b))
 
 
-def lloyd_refine(df: DataFrame, cols: Sequence[str], centres: list[list[float]], max_iter: int = 100) -> tuple[DataFrame, list[list[float]]]:
+def lloyd_refine(df: DataFrame, cols: Sequence[str], centres: list[list[float]]) -> tuple[DataFrame, list[list[float]]]:
     """Runs Lloyd steps from ``centres`` until the centres stop moving.
 
     Returns the rows with a ``cluster`` column (0-based, empty clusters
     dropped and renumbered) and the centres as the means of their members.
     """
     current = [list(c) for c in centres]
-    for _ in range(max_iter):
+    while True:
         assigned = df.withColumn("cluster", argmin_index([squared_distance(cols, c) for c in current]))
         rows = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols]).orderBy("cluster").collect()
         means = [[r[c] for c in cols] for r in rows]
@@ -69,7 +69,6 @@ def k_prototypes(
     k: int,
     gamma: float = 0.5,
     id_col: str = "id",
-    max_iter: int = 100,
 ) -> tuple[DataFrame, list[tuple[list[float], list[str]]]]:
     """K-prototypes: squared distance on numeric columns plus ``gamma`` per category mismatch.
 
@@ -105,7 +104,7 @@ def k_prototypes(
                 modes.setdefault(r["cluster"], {})[col] = r["_m"]
         return {j: (nums[j], [modes[j][c] for c in categorical]) for j in nums}
 
-    for _ in range(max_iter):
+    while True:
         assigned = df.withColumn("cluster", argmin_index([cost(p) for p in protos]))
         new = update(assigned)
         ordered = [new[j] for j in sorted(new)]

@@ -58,12 +58,22 @@ def chi2_sf(x: float, dof: int) -> float:
     return upper_regularized_gamma(dof / 2.0, x / 2.0)
 
 
-def kolmogorov_sf(lam: float, terms: int = 100) -> float:
-    """Asymptotic Kolmogorov tail 2 * sum (-1)^(k-1) exp(-2 k^2 lam^2), clipped to [0, 1]."""
+def kolmogorov_sf(lam: float) -> float:
+    """Asymptotic Kolmogorov tail 2 * sum (-1)^(k-1) exp(-2 k^2 lam^2), summed until terms vanish.
+
+    For small ``lam``, where that series converges slowly, its equal
+    1 - sqrt(2 pi) / lam * sum exp(-(2k-1)^2 pi^2 / (8 lam^2)) is used.
+    """
     if lam <= 0:
         return 1.0
-    total = sum((-1) ** (k - 1) * math.exp(-2.0 * k * k * lam * lam) for k in range(1, terms + 1))
-    return min(1.0, max(0.0, 2.0 * total))
+    total, k = 0.0, 1
+    while True:
+        term = math.exp(-((2 * k - 1) ** 2) * math.pi**2 / (8 * lam * lam)) if lam < 1 else (-1) ** (k - 1) * math.exp(-2.0 * k * k * lam * lam)
+        total += term
+        if abs(term) < 1e-18:
+            break
+        k += 1
+    return min(1.0, max(0.0, 1 - math.sqrt(2 * math.pi) / lam * total if lam < 1 else 2.0 * total))
 
 
 def kolmogorov_p(statistic: float, n1: int, n0: int) -> float:

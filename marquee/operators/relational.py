@@ -92,16 +92,3 @@ def audit_timestamp(df: DataFrame, column: str = "loaded_at", now: Column | None
     """Stamps every row with the load time (or the given ``now``), shifted by ``shift_hours`` to local time."""
     stamp = (now if now is not None else F.current_timestamp()) + F.make_interval(hours=F.lit(shift_hours))
     return df.withColumn(column, stamp)
-
-
-def sized_partitions(df: DataFrame, rows_per_partition: int = 50_000) -> DataFrame:
-    """``df`` in as many partitions as its rows need (at most the cluster's parallelism).
-
-    For iterative model fitting: each iteration is a job over every
-    partition, so small frames in many partitions spend their time on task
-    overhead, while large ones keep full parallelism.
-    """
-    spark = df.sparkSession
-    n = df.count()
-    parts = max(1, min(spark.sparkContext.defaultParallelism, n // rows_per_partition))
-    return df.repartition(parts)

@@ -271,14 +271,14 @@ def ks_two_sample(df: DataFrame, value: str, in_first: Column) -> DataFrame:
     )
 
 
-def density_grid(df: DataFrame, x: Column, y: Column, bins: int = 40, truncate: float = 4.0) -> DataFrame:
+def density_grid(df: DataFrame, x: Column, y: Column, bins: int = 40) -> DataFrame:
     """Two-dimensional bin counts and a Gaussian kernel density on a ``bins`` x ``bins`` grid.
 
     The grid spans the range of each axis. Bandwidths follow Scott's rule
     (deviation times n^(-1/6)). The density at each grid centre is the binned
-    kernel estimate: every non-empty bin spreads its count to the grid
-    centres within ``truncate`` bandwidths, so the work is bounded by the
-    grid, not by the rows, and the rows themselves are only counted per bin.
+    kernel estimate: every non-empty bin spreads its count over all grid
+    centres, so the work is bounded by the grid, not by the rows, and the
+    rows themselves are only counted per bin.
     Returns ``ix, iy, x_center, y_center, rows, density`` for every cell.
     """
     pts = df.select(x.cast("double").alias("x"), y.cast("double").alias("y")).where(F.col("x").isNotNull() & F.col("y").isNotNull())
@@ -296,8 +296,6 @@ def density_grid(df: DataFrame, x: Column, y: Column, bins: int = 40, truncate:
     factor = n ** (-1.0 / 6.0)
     hx = (s["sx"] or 0.0) * factor or wx
     hy = (s["sy"] or 0.0) * factor or wy
-    rx = min(bins - 1, int(math.ceil(truncate * hx / wx)))
-    ry = min(bins - 1, int(math.ceil(truncate * hy / wy)))
 
     def index(v: Column, lo: float, w: float) -> Column:
         return F.least(F.lit(bins - 1), F.greatest(F.lit(0), F.floor((v - F.lit(lo)) / F.lit(w)))).cast("int")
@@ -307,10 +305,8 @@ def density_grid(df: DataFrame, x: Column, y: Column, bins: int = 40, truncate:
     )
     spread = counted.select(
         "bx", "by", "rows",
-        F.explode(F.sequence(F.greatest(F.lit(0), F.col("bx") - rx), F.least(F.lit(bins - 1), F.col("bx") + rx))).alias("ix"),
-    ).select(
-        "*", F.explode(F.sequence(F.greatest(F.lit(0), F.col("by") - ry), F.least(F.lit(bins - 1), F.col("by") + ry))).alias("iy"),
-    )
+        F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("ix"),
+    ).select("*", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("iy"))
     kernel = F.exp(
         -0.5 * (F.pow((F.col("ix") - F.col("bx")) * F.lit(wx / hx), 2) + F.pow((F.col("iy") - F.col("by")) * F.lit(wy / hy), 2))
     )
@@ -342,12 +338,12 @@ def top_share_flag(df: DataFrame, score: str, share: float, out: str = "is_outli
     return ranked.withColumn(out, F.col("_pos") <= k).drop("_one", "_pos")
 
 
-def mahalanobis_outliers(df: DataFrame, cols: Sequence[str], share: float = 0.01, core: float = 0.75, steps: int = 3) -> DataFrame:
+def mahalanobis_outliers(df: DataFrame, cols: Sequence[str], share: float = 0.01, core: float = 0.75) -> DataFrame:
     """Squared Mahalanobis distance from a robust centre, flagging the ``share`` farthest rows.
 
     Start: coordinate-wise medians as centre and the covariance of all rows.
     Each step keeps the ``core`` share of rows closest to the current fit and
-    refits mean and covariance on them (concentration steps). Moments are one
+    refits mean and covariance on them, until the fit repeats (concentration steps). Moments are one
     aggregate per step; the small inverse covariance is folded into a column
     expression, so distances stay inside generated code. Rows with a NULL in
     ``cols`` get a NULL distance and are not flagged.
@@ -384,7 +380,9 @@ def mahalanobis_outliers(df: DataFrame, cols: Sequence[str], share: float = 0.01
     medians = df.where(complete).agg(*[F.percentile_approx(x, 0.5, 10000).alias(f"m{i}") for i, x in enumerate(xs)]).first()
     _, cov = moments(df)
     mean = np.array([float(medians[f"m{i}"] or 0.0) for i in range(d)])
-    for _ in range(steps):
+    seen: set[bytes] = set()
+    while (fit := np.round(np.r_[mean, cov.ravel()], 9).tobytes()) not in seen:
+        seen.add(fit)
         dist = distance(mean, cov)
         cut = df.select(dist.alias("_d2")).agg(F.percentile_approx("_d2", core, 10000)).first()[0]
         if cut is None:

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.neighbors import exact_knn
-from marquee.operators.relational import sized_partitions
 from marquee.operators.networks import mlp_layers, random_fourier_features, score_dense
 from marquee.sources.tables import read_table
 
@@ -127,7 +126,7 @@ def embedding_svm_classifier(spark: SparkSession, data_dir: str, n_features: int
     d, _ = _shape(rows)
     var = rows.where("not is_test").select(F.explode("vec").alias("x")).agg(F.var_pop("x")).first()[0] or 1.0
     mapped = rows.withColumn("features", array_to_vector(random_fourier_features(F.col("vec"), d, n_features, 1.0 / (d * var), SEED)))
-    mapped = sized_partitions(mapped.withColumn("label_d", F.col("label").cast("double"))).cache()
+    mapped = mapped.withColumn("label_d", F.col("label").cast("double")).cache()
     ovr = OneVsRest(classifier=LinearSVC(maxIter=50, regParam=1e-3), featuresCol="features", labelCol="label_d", parallelism=8)
     model = ovr.fit(mapped.where("not is_test"))
     return model.transform(mapped.where("is_test")).select("vec_id", "label", F.col("prediction").cast("int").alias("prediction"))

@@ -56,6 +56,4 @@ def unify_legacy_sales(legacy: DataFrame, patch: DataFrame, current: DataFrame,
     )
     missing = [f for f in current.schema.fields if f.name not in mapped.columns]
     mapped = mapped.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in missing]).select(*current.columns)
-    current_orders = current.select("file_number").distinct()
-    legacy_only = mapped.join(current_orders, "file_number", "left_anti").select(*current.columns)
-    return current.withColumn("source", F.lit("current")).unionByName(legacy_only.withColumn("source", F.lit("legacy")))
+    return current.withColumn("source", F.lit("current")).unionByName(mapped.withColumn("source", F.lit("legacy")))

@@ -145,7 +145,7 @@ def price_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi"),
     )
     counts = prices.groupBy(F.col("topic").alias("_topic"), "price").agg(F.count(F.lit(1)).alias("_c"))
-    joined = counts.join(F.broadcast(fences), counts._topic.eqNullSafe(fences.topic))
+    joined = counts.join(fences, counts._topic.eqNullSafe(fences.topic))
     inside = (F.col("price") >= F.col("_lo")) & (F.col("price") <= F.col("_hi"))
     summary = joined.groupBy("topic", "n", "q1", "median", "q3", "iqr").agg(
         F.min(F.when(inside, F.col("price"))).alias("lower_whisker"),

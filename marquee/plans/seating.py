@@ -1,7 +1,7 @@
 """Seating-zone lookup derived from seat inventory movements.
 
 A seat category and its physical area are classified into a zone by ordered
-keyword rules; anything no rule names falls in the main floor zone. Within
+keyword rules; anything no rule names is general admission. Within
 a venue, a category that lands in more than one zone (its areas disagree)
 is reclassified from the category name alone, so the lookup maps every
 (venue, category) to exactly one zone.
@@ -15,21 +15,24 @@ from pyspark.sql import functions as F
 from marquee.functions.text import classify_keywords, upper_trim
 from marquee.sources.tables import read_table
 
-# Zone keyword rules, checked in this order against "CATEGORY|area"; the first hit wins.
+# Zones from the most special seats to the plainest; the first zone with a word in
+# "CATEGORY|area" wins. Spanish names follow how venues label their seats.
 ZONE_RULES = [
-    ("PLATEA", ["PLATEA", "ALFOMBRA", "PALCO", "ORO", "GOLD", "PLATA", "SILVER", "DIAMANTE", "BRONCE", "DANCE", "GENERAL"]),
-    ("BOXES", ["BOX"]),
-    ("TRIBUNAS FAN", ["FAN"]),
-    ("SUITES VIP", ["SUITE"]),
-    ("PISO 2", ["PISO 2", "201", "P2", "2DO", "FLOOR 2", "SEGUNDO"]),
-    ("PISO 3", ["PISO 3", "301", "P3", "FLOOR 3", "TERCER"]),
+    ("SUITES", ["SUITE"]),
+    ("BOXES", ["PALCO", "BOX"]),
+    ("VIP", ["VIP"]),
+    ("PREFERRED", ["PREFERENCIAL"]),
+    ("BALCONY", ["BALCON"]),
+    ("STALLS", ["PLATEA", "LUNETA"]),
+    ("FIELD", ["CAMPO", "GRAMILLA"]),
+    ("STANDS", ["GRADERIA", "TRIBUNA", "ORIENTAL", "OCCIDENTAL"]),
 ]
-# Zone of text no rule matches: the main floor.
-DEFAULT_ZONE = "PLATEA"
+# Zone of text no rule matches.
+DEFAULT_ZONE = "GENERAL"
 
 
 def zone_of(text) -> F.Column:
-    return classify_keywords(text, ZONE_RULES, default=DEFAULT_ZONE)
+    return classify_keywords(F.upper(text), ZONE_RULES, default=DEFAULT_ZONE)
 
 
 def zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,3 +73,16 @@ def test_trim_report_rows(spark):
     df = spark.createDataFrame(rows, "file string, row_no int, header string, key string")
     got = sorted((r["file"], r["key"]) for r in trim_report_rows(df, "file", "row_no", "header", "key").collect())
     assert got == [("a", "x"), ("a", "y"), ("b", "z")]
+
+
+def test_every_segment_is_reached_and_accents_fold(spark):
+    from pyspark.sql import functions as F
+
+    from marquee.functions.text import strip_accents_upper
+    from marquee.plans.customers import RFM_SEGMENTS, segment_of
+
+    codes = spark.createDataFrame([(100 * r + 10 * f + m,) for r in range(1, 6) for f in range(1, 6) for m in range(1, 6)], "code int")
+    got = {x.code: x.segment for x in codes.withColumn("segment", segment_of(F.col("code"))).collect()}
+    assert set(got.values()) == {name for _, segments in RFM_SEGMENTS for _, name in segments} and len(set(got.values())) == 10
+    assert (got[555], got[511], got[155], got[111]) == ("champion", "newcomer", "lost champion", "lost")
+    assert spark.range(1).select(strip_accents_upper(F.lit("āĘő Ůñ"))).first()[0] == "AEO UN"

@@ -83,3 +83,10 @@ def test_keyed_running_sum_with_a_hot_key(spark):
     both = merged["cum_w"].notna()
     assert (both == merged["cum_g"].notna()).all()
     assert np.allclose(merged.loc[both, "cum_w"], merged.loc[both, "cum_g"], rtol=1e-9, atol=1e-9)
+
+
+def test_kolmogorov_tail_for_small_and_large_values():
+    from marquee.operators.distributions import kolmogorov_sf
+
+    want = {0.01: 1.0, 0.5: 0.9639452436648751, 1.0: 0.26999967167735456, 1.36: 0.04948587675537788}
+    assert {x: kolmogorov_sf(x) for x in want} == pytest.approx(want, abs=1e-12)

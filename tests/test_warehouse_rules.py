@@ -63,19 +63,19 @@ def test_reversal_when_only_insurance_refunded(spark):
 def test_zone_lookup_rules_and_reclassification(spark):
     # Made-up movements: one category whose areas disagree, one by keyword, one by default.
     rows = [
-        ("ARENA X", "box 1", "PISO 2", T0),
-        ("ARENA X", "BOX 1", "PLATEA ALTA", T0),
+        ("ARENA X", "oriental", "PALCOS NORTE", T0),
+        ("ARENA X", "ORIENTAL", "sin area", T0),
         ("ARENA X", "Suite A", None, T0),
-        ("ARENA X", "NORTE", "P3 alta", T0),
-        ("ARENA X", "NORTE", "P3 alta", T0),
-        ("ARENA X", "CAMPO", "sin area", T0),
+        ("ARENA X", "NORTE", "Balcon 2", T0),
+        ("ARENA X", "NORTE", "Balcon 2", T0),
+        ("ARENA X", "ZONA A", "sin area", T0),
     ]
     folder = tempfile.mkdtemp(prefix="moves-")
     pd.DataFrame(rows, columns=["site", "logical_seat_category", "physical_area", "movement_time"]).to_parquet(
         f"{folder}/seat_movements.parquet", index=False
     )
     got = {(r["site"], r["seat_category"]): (r["zone"], r["reclassified"]) for r in seating.zone_lookup(spark, folder).collect()}
-    assert got[("ARENA X", "BOX 1")] == ("BOXES", True)
-    assert got[("ARENA X", "SUITE A")] == ("SUITES VIP", False)
-    assert got[("ARENA X", "NORTE")] == ("PISO 3", False)
-    assert got[("ARENA X", "CAMPO")] == ("PLATEA", False)
+    assert got[("ARENA X", "ORIENTAL")] == ("STANDS", True)
+    assert got[("ARENA X", "SUITE A")] == ("SUITES", False)
+    assert got[("ARENA X", "NORTE")] == ("BALCONY", False)
+    assert got[("ARENA X", "ZONA A")] == ("GENERAL", False)
