@@ -15,6 +15,7 @@ import struct
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,9 @@ from pyspark.sql import functions as F
 from marquee.session import work_path
 from marquee.sources.tables import read_table
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000
+# A call of the tokenizer costs about as much as a hundred words, so texts are encoded in groups.
+TEXTS_AT_ONCE = 200
 _INDEX = "part int, file string, width int, doc_id long, offset long, length long, n_tokens long"
 
 
@@ -68,16 +71,16 @@ class Encoder:
         self.end = end_id.to_bytes(self.width, "little")
         self.known: dict[str, bytes] = {}
 
-    def __call__(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in self.known]
-        if new:
-            if len(self.known) + len(new) > CACHED_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            for word, ids in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                self.known[word] = np.array(ids.ids, f"<u{self.width}").tobytes()
-        return b"".join(map(self.known.__getitem__, words)) + self.end
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        words = set().union(*split)
+        new = [w for w in words if w not in self.known]
+        if len(self.known) + len(new) > CACHED_WORDS:
+            self.known.clear()
+            new = list(words)
+        for word, ids in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
+            self.known[word] = np.array(ids.ids, f"<u{self.width}").tobytes()
+        return [b"".join(map(self.known.__getitem__, words)) + self.end for words in split]
 
 
 @lru_cache(maxsize=1)
@@ -93,9 +96,9 @@ def _write(batches: Iterable[pa.RecordBatch], folder: str, tokenizer: str, end_i
     name = f"part-{task.partitionId():06d}-{task.taskAttemptId()}.records"
     at, sink = 0, None
     for batch in batches:
-        rows = []
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            ids = encode(text.as_py() or "")
+        rows, doc_ids = [], batch["doc_id"].to_pylist()
+        some = (encode([t.as_py() or "" for t in batch["text"][i : i + TEXTS_AT_ONCE]]) for i in range(0, batch.num_rows, TEXTS_AT_ONCE))
+        for doc_id, ids in zip(doc_ids, chain.from_iterable(some)):
             record = frame(struct.pack("<?q", doc_id is not None, doc_id or 0) + ids)
             sink = sink or store.open_output_stream(f"{root}/{name}")
             sink.write(record)
