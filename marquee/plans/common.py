@@ -90,10 +90,28 @@ def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None =
     """Writes ``df`` as Parquet into a new folder and returns the written table.
 
     Reading the written files back cuts the lineage, so later steps and task
-    retries start from shared storage instead of recomputing the plan.
+    retries start from shared storage instead of recomputing the plan. The schema
+    is given, so a table without rows or partitions reads back as well.
     """
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def published_name(data_dir: str, name: str) -> str:
+    """Catalog name under which the current version of a job's table is read."""
+    return f"{name}_{dataset_tag(data_dir)}"
+
+
+def publish_table(df: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Writes a job's table and makes it the current version under ``published_name``.
+
+    The name is a catalog view over the files of the latest run, switched once
+    they are complete: readers see the old version or the new one, never a mix.
+    """
+    path = output_path(df.sparkSession, data_dir, name)
+    stored = write_and_reload(df, path)
+    df.sparkSession.sql(f"CREATE OR REPLACE VIEW {published_name(data_dir, name)} AS SELECT * FROM parquet.`{path}`")
+    return stored

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from concurrent.futures import ThreadPoolExecutor
+from itertools import combinations_with_replacement
 
 from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.clustering import k_prototypes, lloyd_refine, stable_input
 from marquee.operators.neighbors import exact_knn
+from marquee.operators.regression import least_squares
 from marquee.operators.stats import exact_percentiles
 from marquee.plans.common import id_long, is_ticket_scope, lines, paid_tickets
 
@@ -308,6 +310,24 @@ def similar_events(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     )
 
 
+def event_demand_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares fits of an event's paid tickets on its standardized price, sessions and lead time.
+
+    One row per term of a straight fit (degree 1) and of one with squares and
+    products (degree 2), each with the fit's R squared and number of events.
+    """
+    feats = ["mean_price", "sessions", "mean_lead_days"]
+    events = event_features(spark, data_dir).dropna(subset=[*feats, "paid_tickets"])
+    z = stable_input(zscore_columns(events, feats))
+    straight = {"intercept": F.lit(1.0), **{f: F.col(f"z_{f}") for f in feats}}
+    products = {(f"{a}^2" if a == b else f"{a}*{b}"): F.col(f"z_{a}") * F.col(f"z_{b}") for a, b in combinations_with_replacement(feats, 2)}
+    rows = []
+    for degree, terms in ((1, straight), (2, straight | products)):
+        fit, r2, n = least_squares(z, terms, F.col("paid_tickets"))
+        rows += [(degree, term, coef, r2, n) for term, coef in fit.items()]
+    return spark.createDataFrame(rows, "degree int, term string, coef double, r2 double, events bigint")
+
+
 def rfm_log_features(spark: SparkSession, data_dir: str) -> DataFrame:
     m = rfm_metrics(spark, data_dir)
     return m.select(

@@ -1,7 +1,7 @@
-"""Classifiers, dimension reduction and batch inference on given embeddings.
+"""Classifiers, dimension reduction and batch inference on given embeddings and image features.
 
-Every job uses the same fixed split: test rows are those with ``vec_id``
-divisible by 5, training rows the rest. Embeddings are float arrays; they
+Every job uses the same fixed split: test rows are those whose id is
+divisible by 5, training rows the rest. Vectors are float arrays; they
 are widened to double arrays, or to MLlib vectors for the MLlib models.
 """
 
@@ -29,15 +29,19 @@ HIDDEN_UNITS = 128
 SEED = 7
 
 
-def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows with an embedding and a label, the embedding as array<double>, and the split flag."""
-    df = read_table(spark, data_dir, "embeddings").where(F.col("embedding").isNotNull() & F.col("label").isNotNull())
+def labelled(spark: SparkSession, data_dir: str, table: str = "embeddings", key: str = "vec_id", vector: str = "embedding") -> DataFrame:
+    """Rows of ``table`` with a vector and a label, the vector as array<double> ``vec``, and the split flag."""
+    df = read_table(spark, data_dir, table).where(F.col(vector).isNotNull() & F.col("label").isNotNull())
     return df.select(
-        "vec_id", F.col("label").cast("int").alias("label"), F.col("embedding").cast("array<double>").alias("vec"),
-        (F.pmod(F.col("vec_id"), F.lit(TEST_MODULUS)) == 0).alias("is_test"),
+        key, F.col("label").cast("int").alias("label"), F.col(vector).cast("array<double>").alias("vec"),
+        (F.pmod(F.col(key), F.lit(TEST_MODULUS)) == 0).alias("is_test"),
     )
 
 
+def labelled_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    return labelled(spark, data_dir, "image_features", "image_id", "features")
+
+
 def with_features(df: DataFrame) -> DataFrame:
     return df.withColumn("features", array_to_vector("vec")).withColumn("label_d", F.col("label").cast("double"))
 
@@ -99,16 +103,16 @@ def _shape(rows: DataFrame) -> tuple[int, int]:
 
 
 def embedding_mlp_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A one-hidden-layer (128 units) network head on the embeddings: rows and accuracy per split."""
-    rows = with_features(labelled(spark, data_dir))
+    """A one-hidden-layer (128 units) network head on image features: rows and accuracy per split."""
+    rows = with_features(labelled_images(spark, data_dir))
     d, c = _shape(rows)
     model = fit_mlp(rows.where("not is_test"), d, c)
     return split_accuracy(model.transform(rows))
 
 
 def embedding_forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A decision tree and a random forest (depth up to 30) on the embeddings: rows and accuracy per split."""
-    rows = with_features(labelled(spark, data_dir))
+    """A decision tree and a random forest (depth up to 30) on image features: rows and accuracy per split."""
+    rows = with_features(labelled_images(spark, data_dir))
     train = rows.where("not is_test")
     tree = DecisionTreeClassifier(featuresCol="features", labelCol="label_d", maxDepth=30, seed=SEED).fit(train)
     forest = RandomForestClassifier(featuresCol="features", labelCol="label_d", numTrees=200, maxDepth=30, seed=SEED).fit(train)
@@ -120,16 +124,16 @@ def embedding_svm_classifier(spark: SparkSession, data_dir: str, n_features: int
     """One-against-rest linear SVMs on random Fourier features of an RBF kernel; the largest margin wins.
 
     The kernel width follows the usual default 1 / (dimension x variance of
-    all embedding values), computed over the training rows.
+    all feature values), computed over the training rows.
     """
-    rows = labelled(spark, data_dir)
+    rows = labelled_images(spark, data_dir)
     d, _ = _shape(rows)
     var = rows.where("not is_test").select(F.explode("vec").alias("x")).agg(F.var_pop("x")).first()[0] or 1.0
     mapped = rows.withColumn("features", array_to_vector(random_fourier_features(F.col("vec"), d, n_features, 1.0 / (d * var), SEED)))
     mapped = mapped.withColumn("label_d", F.col("label").cast("double")).cache()
     ovr = OneVsRest(classifier=LinearSVC(maxIter=50, regParam=1e-3), featuresCol="features", labelCol="label_d", parallelism=8)
     model = ovr.fit(mapped.where("not is_test"))
-    return model.transform(mapped.where("is_test")).select("vec_id", "label", F.col("prediction").cast("int").alias("prediction"))
+    return model.transform(mapped.where("is_test")).select("image_id", "label", F.col("prediction").cast("int").alias("prediction"))
 
 
 def score_dense_network(spark: SparkSession, data_dir: str, top_k: int = 3) -> DataFrame:

@@ -1,152 +1,90 @@
 """Cancellation insurance on sales lines: proration over ticket lines and refund reversals.
 
-Insurance is sold per order, so its amount (net of tax) is spread over the
-order's ticket lines in proportion to their revenue. The rules, in order:
-
-1. A line starts from its order's largest non-zero ex-tax insured amount,
-   or 0 if the line itself is uninsured.
-2. If the order has an insurance line of the same operation type, other
-   lines take that insurance line's largest revenue divided by the tax
-   factor 1.19.
-3. Package component lines take 0.
-4. Refund lines of events take the negated largest amount of their order
-   and event when the order's insurance was refunded, else 0.
-5. The amount is scaled by the line's revenue over the eligible revenue of
-   its order and operation type (insurance and component lines are not
-   eligible). If the order's eligible revenue nets to zero, the line's
-   same-sign eligible total of the order is the divisor instead.
-
-When only the insurance of an order was refunded (no event line was),
-reversal rows are added: copies of the order's event ticket lines with
-zero measures, the negated prorated insurance, and the refund's date and
-operation type.
-
-Order-level figures are grouped aggregates joined back on their keys, not
-windows over the order, so a very large order is split across tasks by the
-skew handling of the joins instead of landing in one task.
+Insurance is sold per order, so its premium (net of tax) is spread over the
+order's ticket lines by revenue:
+
+* An order has one premium for its sales and, if the insurance was refunded,
+  a negative one for its refunds. It is the insurance line's revenue without
+  tax; a line loaded twice counts once. An insured order without an insurance
+  line takes the insured amount that its lines state.
+* The ticket lines of the same operation share the premium by revenue, or
+  equally when they have none. Fees, package components and the insurance
+  lines themselves take 0, and so do refunded tickets whose insurance was kept.
+
+When only the insurance of an order was refunded, no refunded ticket line can
+carry the negative premium. Reversal rows are added instead: copies of the
+order's sold ticket lines with zero measures, the negated insurance, and the
+refund's date and operation type.
+
+Order figures are one grouped aggregate joined back on the order, not windows,
+so a very large order is split across tasks by the skew handling of the join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.plans.common import INSURANCE_CODE, id_long, lines, output_path, write_and_reload
+from marquee.plans.common import INSURANCE_CODE, id_long, lines
 
 # Tax factor included in the insurance line's revenue.
 TAX_FACTOR = 1.19
-# Line kinds that belong to an event and can be refunded or reversed.
+# Line kinds that are sold as tickets and can be refunded or reversed.
 EVENT_KINDS = ("SINGLE_ENTRY", "SIMPLE_PRODUCT", "COMPOSED_PRODUCT")
-COMPONENT_KIND = "PRODUCT_COMPOSITION"
 # Measures set to zero on reversal rows.
-ZEROED_MEASURES = ("net_sold_t_qty", "net_sold_c_qty", "net_sold_tkt_amt_itx", "charge_amt_itx", "charge_amt_etx", "insured_amt_itx")
+ZEROED_MEASURES = ("net_sold_t_qty", "net_sold_c_qty", "net_sold_tkt_amt_itx", "charge_amt_itx", "charge_amt_etx", "insured_amt_itx", "insured_amt_etx")
 
 
-def _order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def _is_insurance() -> Column:
+    return F.coalesce(F.col("product_code") == INSURANCE_CODE, F.lit(False))
+
+
+def _is_ticket() -> Column:
+    return ~_is_insurance() & F.coalesce(F.col("t_operation_kind").isin(*EVENT_KINDS), F.lit(False))
+
+
+def _prorated(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """Sale and refund lines with their share of the premium and their order's figures, and the line columns."""
     df = lines(spark, data_dir).where(F.col("t_operation_type").isin("SALE", "REFUND"))
-    return df.withColumn("product_id", id_long("t_product_id")).withColumn("performance_id", id_long("t_performance_id"))
+    df = df.withColumn("product_id", id_long("t_product_id")).withColumn("performance_id", id_long("t_performance_id"))
+    revenue = F.abs(F.coalesce("net_sold_tkt_amt_itx", F.lit(0.0)))
+    figures = [F.max(F.when(F.col("insured_amt_etx") != 0, F.abs("insured_amt_etx"))).alias("_insured")]
+    for op in ("SALE", "REFUND"):
+        of = F.col("t_operation_type") == op
+        figures += [
+            (F.max(F.when(of & _is_insurance(), revenue)) / TAX_FACTOR).alias(f"_{op}_premium"),
+            F.sum(F.when(of & _is_ticket(), revenue)).alias(f"_{op}_revenue"),
+            F.count(F.when(of & _is_ticket(), 1)).alias(f"_{op}_tickets"),
+        ]
+    figures.append(F.max(F.when((F.col("t_operation_type") == "REFUND") & _is_insurance(), F.col("reference_date"))).alias("_refund_date"))
+    joined = df.join(df.groupBy("file_number").agg(*figures), "file_number", "left")
+
+    def share(op: str) -> Column:
+        total = F.col(f"_{op}_revenue")
+        return F.when(total > 0, revenue / total).otherwise(F.lit(1.0) / F.col(f"_{op}_tickets"))
+
+    sold = F.coalesce("_SALE_premium", "_insured", F.lit(0.0)) * share("SALE")
+    refunded = -F.coalesce("_REFUND_premium", F.lit(0.0)) * share("REFUND")
+    part = F.when(_is_ticket(), F.when(F.col("t_operation_type") == "SALE", sold).otherwise(refunded)).otherwise(0.0)
+    return joined.withColumn("prorated_insurance_etx", part), df.columns
 
 
 def prorate_insurance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sale and refund lines with ``prorated_insurance_etx``, the line's share of its order's insurance.
-
-    The lines are read twice. The first pass reduces them to one row per
-    (order, event, operation) holding every partial figure the rules need,
-    written to the shared folder; the per-operation, per-order and per-event
-    figures all roll up from that small table. The second pass joins the
-    lines to those three keyed tables.
-    """
-    df = _order_lines(spark, data_dir)
-    is_ins = F.col("product_code") == INSURANCE_CODE
-    is_component = F.col("t_operation_kind") == COMPONENT_KIND
-    is_refund = F.col("t_operation_type") == "REFUND"
-    coded = ~is_ins & F.col("product_code").isNotNull()
-    uninsured = F.coalesce(F.col("insured_amt_itx") == 0, F.lit(False))
-    event = F.col("t_operation_kind").isin(*EVENT_KINDS)
-    eligible = F.when(~is_ins & ~is_component & F.col("product_code").isNotNull(), F.col("net_sold_tkt_amt_itx")).otherwise(0.0)
-
-    partials = df.groupBy("file_number", "product_id", "performance_id", "t_operation_type").agg(
-        F.max(F.when(is_ins, F.col("net_sold_tkt_amt_itx"))).alias("ins_line"),
-        F.sum(eligible).alias("elig"),
-        F.sum(F.when(eligible > 0, eligible).otherwise(0.0)).alias("elig_pos"),
-        F.sum(F.when(eligible < 0, eligible).otherwise(0.0)).alias("elig_neg"),
-        F.max(F.when(F.col("insured_amt_etx") != 0, F.col("insured_amt_etx"))).alias("ins_etx"),
-        F.max(F.when(is_ins & is_refund, 1).otherwise(0)).alias("ins_refunded"),
-        # Event lines by whether rule 2 can apply (coded) and whether the line is insured.
-        F.count(F.when(event & coded & uninsured, 1)).alias("a0"),
-        F.count(F.when(event & coded & ~uninsured, 1)).alias("a1"),
-        F.count(F.when(event & ~coded & uninsured, 1)).alias("n0"),
-        F.count(F.when(event & ~coded & ~uninsured, 1)).alias("n1"),
-    )
-    partials = write_and_reload(partials, output_path(spark, data_dir, "insurance_partials"))
-
-    per_op = partials.groupBy("file_number", "t_operation_type").agg(
-        F.max("ins_line").alias("_ins_line"), F.sum("elig").alias("_elig_op")
-    )
-    per_order = partials.groupBy("file_number").agg(
-        F.max("ins_etx").alias("_order_ins"),
-        F.max("ins_refunded").alias("_ins_refunded"),
-        F.sum("elig").alias("_elig_net"),
-        F.sum("elig_pos").alias("_elig_pos"),
-        F.sum("elig_neg").alias("_elig_neg"),
-    )
-    order_ins = F.coalesce(F.col("_order_ins"), F.lit(0.0))
-    ins_line_known = F.col("_ins_line").isNotNull()
-    # Largest line amount of each (order, event): rule 2 for coded lines when the operation has an
-    # insurance line, otherwise 0 for uninsured lines and the order's amount for insured ones.
-    candidate = F.greatest(
-        F.when(ins_line_known & (F.col("a0") + F.col("a1") > 0), F.col("_ins_line") / TAX_FACTOR),
-        F.when((~ins_line_known & (F.col("a1") > 0)) | (F.col("n1") > 0), order_ins),
-        F.when((~ins_line_known & (F.col("a0") > 0)) | (F.col("n0") > 0), F.lit(0.0)),
-    )
-    event_max = (
-        partials.where(F.col("a0") + F.col("a1") + F.col("n0") + F.col("n1") > 0)
-        .join(per_op, ["file_number", "t_operation_type"])
-        .join(per_order, "file_number")
-        .groupBy("file_number", "product_id", "performance_id")
-        .agg(F.max(candidate).alias("_event_ins"))
-    )
-
-    matched = (
-        df.join(per_order, "file_number")
-        .join(per_op, ["file_number", "t_operation_type"])
-        .join(event_max, ["file_number", "product_id", "performance_id"], "left")
-    )
-    line_ins = F.when(coded & ins_line_known, F.col("_ins_line") / TAX_FACTOR).when(uninsured, F.lit(0.0)).otherwise(order_ins)
-    line_ins = F.when(is_component, F.lit(0.0)).otherwise(line_ins)
-    refund_line = is_refund & event & F.col("_event_ins").isNotNull()
-    line_ins = F.when(refund_line, F.when(F.col("_ins_refunded") == 1, -F.col("_event_ins")).otherwise(F.lit(0.0))).otherwise(line_ins)
-    revenue = F.col("net_sold_tkt_amt_itx")
-    share = F.when(
-        F.col("_elig_net") == 0,
-        F.when(eligible > 0, F.try_divide(revenue, F.col("_elig_pos")))
-        .when(eligible < 0, F.try_divide(revenue, F.col("_elig_neg")))
-        .otherwise(F.lit(1.0)),
-    ).otherwise(F.try_divide(revenue, F.col("_elig_op")))
-    prorated = F.when(line_ins == 0, F.lit(0.0)).otherwise(line_ins * share)
-    return matched.select(*df.columns, prorated.alias("prorated_insurance_etx"))
+    """Sale and refund lines with ``prorated_insurance_etx``, the line's share of its order's insurance."""
+    prorated, columns = _prorated(spark, data_dir)
+    return prorated.select(*columns, "prorated_insurance_etx")
 
 
 def insurance_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prorated lines plus reversal rows for orders whose insurance alone was refunded (``is_reversal``)."""
-    prorated = prorate_insurance(spark, data_dir)
-    is_ins_refund = (F.col("product_code") == INSURANCE_CODE) & (F.col("t_operation_type") == "REFUND")
-    event_refund = (F.col("t_operation_type") == "REFUND") & F.col("performance_id").isNotNull() & (F.col("product_code") != INSURANCE_CODE)
-    orders = prorated.groupBy("file_number").agg(
-        F.max(F.when(is_ins_refund, 1).otherwise(0)).alias("_ins_refund"),
-        F.max(F.when(event_refund, 1).otherwise(0)).alias("_event_refund"),
-        F.max(F.when(is_ins_refund, F.col("reference_date"))).alias("_refund_date"),
-    ).where((F.col("_ins_refund") == 1) & (F.col("_event_refund") == 0))
-    clones = (
-        prorated.where(
-            F.col("t_operation_kind").isin(*EVENT_KINDS) & F.col("performance_id").isNotNull() & (F.col("product_code") != INSURANCE_CODE)
-        )
-        .join(orders, "file_number")
-        .withColumn("reference_date", F.col("_refund_date"))
-        .withColumn("t_operation_type", F.lit("REFUND"))
-        .withColumn("prorated_insurance_etx", -F.col("prorated_insurance_etx"))
-    )
-    for c in ZEROED_MEASURES:
-        clones = clones.withColumn(c, F.lit(0).cast(prorated.schema[c].dataType))
-    clones = clones.select(*prorated.columns).withColumn("is_reversal", F.lit(True))
-    return prorated.withColumn("is_reversal", F.lit(False)).unionByName(clones)
+    prorated, columns = _prorated(spark, data_dir)
+    alone = F.col("_REFUND_premium").isNotNull() & (F.col("_REFUND_tickets") == 0)
+    changed = {
+        "reference_date": F.col("_refund_date"),
+        "t_operation_type": F.lit("REFUND"),
+        "prorated_insurance_etx": -F.col("prorated_insurance_etx"),
+        **{c: F.lit(0).cast(prorated.schema[c].dataType) for c in ZEROED_MEASURES},
+    }
+    reversals = prorated.where(alone & _is_ticket() & (F.col("t_operation_type") == "SALE")).withColumns(changed)
+    out = [*columns, "prorated_insurance_etx"]
+    return prorated.select(*out, F.lit(False).alias("is_reversal")).unionByName(reversals.select(*out, F.lit(True).alias("is_reversal")))

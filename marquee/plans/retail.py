@@ -322,3 +322,49 @@ SELECT n_name, c_custkey, c_name, c_acctbal, rank FROM (
   FROM customer c JOIN nation n ON c.c_nationkey = n.n_nationkey WHERE c.c_acctbal IS NOT NULL)
 WHERE rank <= 3
 """
+
+
+def clean_customer_accounts(
+    spark: SparkSession, data_dir: str, yen_nation: str = "NATION_12", yen_per_dollar: float = 104.0, low: float = 0.0, high: float = 9000.0
+) -> DataFrame:
+    """Customer balances in dollars, gaps filled with the mean, held between ``low`` and ``high`` and rescaled to 0..1.
+
+    A missing segment becomes the most frequent one (ties: smallest text).
+    Flags tell which values were filled; a column without any value stays NULL.
+    """
+    yen = read_table(spark, data_dir, "nation").where(F.col("n_name") == yen_nation).select(F.col("n_nationkey").alias("_yen")).distinct()
+    customer = read_table(spark, data_dir, "customer").select("c_custkey", "c_nationkey", "c_acctbal", "c_mktsegment")
+    joined = customer.join(yen, F.col("c_nationkey") == F.col("_yen"), "left")
+    usd = F.when(F.col("_yen").isNotNull(), F.col("c_acctbal") / yen_per_dollar).otherwise(F.col("c_acctbal"))
+    rows = joined.select("c_custkey", "c_mktsegment", usd.alias("usd"))
+    mean, least, most = rows.agg(F.avg("usd"), F.min("usd"), F.max("usd")).first()
+    counts = rows.where(F.col("c_mktsegment").isNotNull()).groupBy("c_mktsegment").agg(F.count(F.lit(1)).alias("n"))
+    usual = counts.agg(F.min_by("c_mktsegment", F.struct(-F.col("n"), F.col("c_mktsegment")))).first()[0]
+    balance = F.lit(None).cast("double")
+    scaled = balance
+    if mean is not None:
+        # The mean lies between the extremes, so filling gaps with it moves neither.
+        bottom, top = (min(max(v, low), high) for v in (least, most))
+        balance = F.greatest(F.lit(low), F.least(F.lit(high), F.coalesce("usd", F.lit(mean))))
+        scaled = (balance - bottom) / (top - bottom) if top > bottom else F.lit(0.0)
+    return rows.select(
+        "c_custkey", balance.alias("balance_usd"), scaled.alias("balance_scaled"),
+        F.coalesce("c_mktsegment", F.lit(usual).cast("string")).alias("segment"),
+        F.col("usd").isNull().alias("balance_filled"), F.col("c_mktsegment").isNull().alias("segment_filled"),
+    )
+
+
+CLEAN_CUSTOMER_ACCOUNTS_SQL = """
+WITH converted AS (
+  SELECT c_custkey, c_mktsegment,
+         CASE WHEN c_nationkey IN (SELECT n_nationkey FROM nation WHERE n_name = 'NATION_12') THEN c_acctbal / 104 ELSE c_acctbal END AS usd
+  FROM customer
+), kept AS (
+  SELECT *, greatest(0, least(9000, coalesce(usd, (SELECT avg(usd) FROM converted))))::DOUBLE AS balance_usd FROM converted
+), span AS (SELECT min(balance_usd) AS low, max(balance_usd) AS high FROM kept)
+SELECT c_custkey, balance_usd, CASE WHEN high = low THEN 0 ELSE (balance_usd - low) / (high - low) END AS balance_scaled,
+       coalesce(c_mktsegment, (SELECT c_mktsegment FROM customer WHERE c_mktsegment IS NOT NULL
+                               GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)) AS segment,
+       usd IS NULL AS balance_filled, c_mktsegment IS NULL AS segment_filled
+FROM kept, span
+"""

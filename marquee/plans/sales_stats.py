@@ -7,7 +7,7 @@ from per-value counts, so no task ever holds the raw values of a group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -165,6 +165,12 @@ def price_ecdf(spark: SparkSession, data_dir: str) -> DataFrame:
 _NUMERIC = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType, T.ByteType, T.DecimalType)
 
 
+def _value_text(field: T.StructField) -> Column:
+    """A value as text; adding zero makes the two signs of zero one value."""
+    value = F.col(field.name)
+    return (value + F.lit(0.0) if isinstance(field.dataType, (T.DoubleType, T.FloatType)) else value).cast("string")
+
+
 def profile(df: DataFrame) -> DataFrame:
     """Per column: type, rows, NULLs, NULL share, distinct values and, for numbers, summary statistics.
 
@@ -189,7 +195,7 @@ def profile(df: DataFrame) -> DataFrame:
                 *[
                     F.struct(
                         F.lit(f.name).alias("column_name"),
-                        F.col(f.name).cast("string").alias("text"),
+                        _value_text(f).alias("text"),
                         (F.col(f.name).cast("double") if f.name in numeric else F.lit(None).cast("double")).alias("num"),
                     )
                     for f in fields

@@ -23,9 +23,8 @@ from marquee.plans.common import (
     is_ticket_scope,
     latest_capacity_units,
     lines,
-    output_path,
     paid_tickets,
-    write_and_reload,
+    publish_table,
 )
 from marquee.sources.tables import read_table
 
@@ -74,7 +73,7 @@ def conformed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver job: builds the conformed sales table, writes it as Parquet and returns the written table."""
-    return write_and_reload(conformed_sales(spark, data_dir), output_path(spark, data_dir, "conformed_sales"))
+    return publish_table(conformed_sales(spark, data_dir), data_dir, "conformed_sales")
 
 
 def latest_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +134,7 @@ def occupancy_table(conformed: DataFrame) -> DataFrame:
 def occupancy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole job: raw lines to the conformed table (written), then the stamped occupancy table (written)."""
     conformed = conform_sales(spark, data_dir)
-    return write_and_reload(occupancy_table(conformed), output_path(spark, data_dir, "occupancy"))
+    return publish_table(occupancy_table(conformed), data_dir, "occupancy")
 
 
 def event_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:

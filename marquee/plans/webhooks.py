@@ -43,13 +43,25 @@ def webhooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_webhooks")
 
 
+def is_json(text: Column) -> Column:
+    """Whether the whole text is one JSON value.
+
+    Spark's parser stops after the first value. Read as the first element of an
+    array that ends in a known mark, a text with more behind the value fails.
+    """
+    mark = F.xxhash64(text).cast("string")
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "array<string>")
+    return F.coalesce((F.size(parts) == 2) & (F.get(parts, 1) == mark), F.lit(False))
+
+
 def order_element(trama: Column) -> Column:
     """The payload element carrying order details, as JSON text (NULL if none or invalid JSON).
 
     An object is its own candidate; an array offers its elements in order.
     The first candidate with an ``orderDetailsData`` member is chosen.
     """
-    t = F.trim(trama)
+    t = F.btrim(trama, F.lit(" \t\r\n"))
+    t = F.when(is_json(t), t)
     candidates = F.when(t.startswith("{"), F.when(F.json_object_keys(t).isNotNull(), F.array(t))).when(
         t.startswith("["), F.from_json(t, "array<string>")
     )

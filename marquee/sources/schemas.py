@@ -98,6 +98,8 @@ REGION = _schema(("r_regionkey", I), ("r_name", S))
 EVENTS = _schema(("event_id", L), ("ts", T), ("user_id", L), ("event_type", S), ("value", D), ("props", S))
 EMBEDDINGS = _schema(("vec_id", L), ("embedding", ArrayType(FloatType())), ("label", I))
 
+IMAGE_FEATURES = _schema(("image_id", L), ("features", ArrayType(FloatType())), ("label", I))
+
 DECLARED: dict[str, StructType] = {
     "ticket_lines": TICKET_LINES,
     "event_capacity": EVENT_CAPACITY,
@@ -120,4 +122,5 @@ DECLARED: dict[str, StructType] = {
     "region": REGION,
     "events": EVENTS,
     "embeddings": EMBEDDINGS,
+    "image_features": IMAGE_FEATURES,
 }

@@ -62,7 +62,7 @@ def test_classifier_outputs_have_one_row_per_split(spark, sf001):
     mlp = embeddings.embedding_mlp_classifier(spark, sf001).toPandas()
     assert sorted(mlp["split"]) == ["test", "train"]
     assert mlp["accuracy"].between(0, 1).all()
-    n_test = (pd.read_parquet(f"{sf001}/embeddings.parquet")["vec_id"] % 5 == 0).sum()
+    n_test = (pd.read_parquet(f"{sf001}/image_features.parquet").dropna(subset=["label"])["image_id"] % 5 == 0).sum()
     assert int(mlp.loc[mlp.split == "test", "rows"].iloc[0]) == n_test
 
 

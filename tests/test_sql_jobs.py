@@ -2,7 +2,7 @@
 
 import pytest
 
-from marquee.plans import churn, customers, sales_stats, timeseries, warehouse
+from marquee.plans import churn, customers, payments, retail, sales_stats, timeseries, warehouse
 from tests.compare import assert_same
 
 CASES = [
@@ -27,6 +27,8 @@ CASES = [
     (timeseries.longest_weekly_streak, timeseries.LONGEST_WEEKLY_STREAK_SQL),
     (customers.build_baskets, customers.BUILD_BASKETS_SQL),
     (warehouse.latest_capacity, warehouse.LATEST_CAPACITY_SQL),
+    (payments.card_issuer_master, payments.CARD_ISSUER_MASTER_SQL),
+    (retail.clean_customer_accounts, retail.CLEAN_CUSTOMER_ACCOUNTS_SQL),
 ]
 
 
