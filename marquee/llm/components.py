@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import gc
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.session import ensure_checkpoint_dir
@@ -17,13 +19,20 @@ def _star(edges: DataFrame, key: str, other: str, keep: str) -> DataFrame:
     return linked.where("x <> y").select(F.greatest("x", "y").alias("high"), F.least("x", "y").alias("low")).distinct()
 
 
+def _release_shuffles(spark: SparkSession) -> None:
+    """Has the driver's JVM collect dropped plans now; Spark then deletes their shuffle files on the executors."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """(node, component) of every node that has an edge; a component is named by its smallest node.
 
     Stars around the smallest neighbour are formed again and again until every
     node hangs on the root of its component; the number of rounds grows with
     the logarithm of the longest path. Only sums leave the cluster, and each
-    round is checkpointed to shared storage. Self-links and NULLs are ignored.
+    round is checkpointed to shared storage, after which the shuffle files of
+    the round before are let go. Self-links and NULLs are ignored.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     stars = edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct().checkpoint()
@@ -37,6 +46,8 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
         # Smaller neighbours of a node, and the node, move to the smallest of them.
         stars = _star(moved, "high", "low", keep="key").checkpoint()
         now = tuple(stars.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first())
+        del around, least, moved
+        _release_shuffles(edges.sparkSession)
         if now == seen:
             break
         seen = now
