@@ -31,6 +31,9 @@ from marquee.sources.tables import read_table
 CACHED_WORDS = 1_000_000
 # A call of the tokenizer costs about as much as a hundred words, so texts are encoded in groups.
 TEXTS_AT_ONCE = 200
+# New words go to the tokenizer as one text, this mark between them, so its fixed cost is paid once.
+WORDS_AT_ONCE = 500
+WORD_MARK = "\x1e"
 _INDEX = "part int, file string, width int, doc_id long, offset long, length long, n_tokens long"
 
 
@@ -69,8 +72,19 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(file)
         self.width = 2 if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         self.end = end_id.to_bytes(self.width, "little")
+        self.mark = self.tokenizer.encode(WORD_MARK, add_special_tokens=False).ids
         self.known: dict[str, bytes] = {}
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        kind = f"<u{self.width}"
+        ids = np.array(self.tokenizer.encode_batch_fast([f" {WORD_MARK} ".join(words)], add_special_tokens=False)[0].ids, kind)
+        marks = np.flatnonzero(np.isin(ids, self.mark)) * self.width
+        if len(self.mark) != 1 or len(marks) != len(words) - 1:
+            # The mark has no id of its own, or a word holds it.
+            return [np.array(e.ids, kind).tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        data, ends = ids.tobytes(), marks.tolist()
+        return [data[start:end] for start, end in zip([0, *(e + self.width for e in ends)], [*ends, len(data)])]
+
     def __call__(self, texts: list[str]) -> list[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
         words = set().union(*split)
@@ -78,8 +92,9 @@ class Encoder:
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known.clear()
             new = list(words)
-        for word, ids in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[word] = np.array(ids.ids, f"<u{self.width}").tobytes()
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            some = new[at : at + WORDS_AT_ONCE]
+            self.known.update(zip(some, self._encode_words(some)))
         return [b"".join(map(self.known.__getitem__, words)) + self.end for words in split]
 
 

@@ -13,6 +13,7 @@ from marquee.llm.token_records import default_tokenizer, frame, read_frame, read
 TEXTS = [
     (3, "Hello World, it's  GREAT\n\nnée\tcafé"), (1, None), (2, ""), (9, "\x1c odd \x85 blanks here 　 x\r\n"), (None, "no id"), (9, "a <|endoftext|> inside"),
     (9, "a <|endoftext|> inside"), (-4, "1234 Σ ΑΣ 😀!! don't"), (70, "word " * 50000),
+    (71, "record\x1emarks \x1e between words"),
 ]
 
 
