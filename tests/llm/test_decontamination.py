@@ -29,6 +29,25 @@ def test_copies_and_reworded_questions_are_found(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 5, 7]
 
 
+def found(spark, items, docs):
+    frame = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r.doc_id, r.item_id, r.reworded) for r in benchmark_matches(frame, benchmark).collect()}
+
+
+def words(start, n):
+    """Made-up words, no two alike."""
+    letters = "abcdefghij"
+    return ["w" + "".join(letters[int(d)] for d in str(i)) for i in range(start, start + n)]
+
+
+def test_edited_words_do_not_hide_an_item(spark):
+    short, long = words(1000, 15), words(2000, 38)
+    edits = [" ".join("edited" if i in places else w for i, w in enumerate(item)) for item, places in ((short, {7}), (short, {5, 10}), (long, {9, 18, 28}))]
+    edits.append(" ".join([*long[:19], *words(3000, 6), *long[19:]]))
+    assert found(spark, [" ".join(short), " ".join(long)], [FILLER + e for e in edits]) == {(0, 0, False), (1, 0, False), (2, 1, False), (3, 1, False)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, QUESTION)], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
