@@ -41,6 +41,13 @@ def words(start, n):
     return ["w" + "".join(letters[int(d)] for d in str(i)) for i in range(start, start + n)]
 
 
+def test_items_made_of_slots_are_found_by_their_own_words(spark):
+    item = "12 15 27 31 44 75 8 9 17 23 29 52 61 4 65 70 11 81"
+    other = "13 16 29 32 45 77 9 1 10 24 30 54 62 5 67 71 12 83"
+    names = "we met Anna Berta Carla Dora Emma Frida Greta Hanna Ida Jana Karla Lena"
+    assert found(spark, [item, names], [FILLER + item, FILLER + other, FILLER + names]) == {(0, 0, False), (2, 1, False)}
+
+
 def test_edited_words_do_not_hide_an_item(spark):
     short, long = words(1000, 15), words(2000, 38)
     edits = [" ".join("edited" if i in places else w for i, w in enumerate(item)) for item, places in ((short, {7}), (short, {5, 10}), (long, {9, 18, 28}))]
