@@ -48,6 +48,13 @@ def test_items_made_of_slots_are_found_by_their_own_words(spark):
     assert found(spark, [item, names], [FILLER + item, FILLER + other, FILLER + names]) == {(0, 0, False), (2, 1, False)}
 
 
+def test_slots_are_compared_where_their_window_stands(spark):
+    item = words(1000, 40)
+    item[4:6], item[31:33] = ["5", "km"], ["8", "km"]
+    edited = [*item[:26], "inserted", *item[26:]]
+    assert found(spark, [" ".join(item)], [" ".join(edited)]) == {(0, 0, False)}
+
+
 def test_edited_words_do_not_hide_an_item(spark):
     short, long = words(1000, 15), words(2000, 38)
     edits = [" ".join("edited" if i in places else w for i, w in enumerate(item)) for item, places in ((short, {7}), (short, {5, 10}), (long, {9, 18, 28}))]
