@@ -62,6 +62,12 @@ def test_edited_words_do_not_hide_an_item(spark):
     assert found(spark, [" ".join(short), " ".join(long)], [FILLER + e for e in edits]) == {(0, 0, False), (1, 0, False), (2, 1, False), (3, 1, False)}
 
 
+def test_a_repeated_phrase_is_no_copy(spark):
+    item = words(1000, 39)
+    phrase = " ".join(item[10:18])
+    assert found(spark, [" ".join(item)], [" ".join(f"{phrase} {' '.join(words(2000 + 9 * i, 9))}" for i in range(20))]) == set()
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, QUESTION)], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
