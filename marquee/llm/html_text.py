@@ -24,7 +24,8 @@ from marquee.session import work_path
 from marquee.sources.tables import read_table
 
 _PIECE = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|iframe|title|head|button)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg\b(?:[^<>\"']|\"[^\"]*\"|'[^']*')*/>"
+    r"|<(script|style|noscript|template|textarea|select|svg|iframe|title|button)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|([^<]+|<)",
     re.S | re.I,
 )
@@ -48,29 +49,59 @@ _OUTSIDE_WORDS = {
 }
 
 
-def _is_outside(tag: str, names: str, inside_article: bool) -> bool:
-    if tag in _OUTSIDE or (tag == "header" and not inside_article):
-        return True
-    return tag not in ("html", "body", "article", "main") and not _OUTSIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower()))
+# Those of them that name text which may be longer than the article.
+_LONG_WORDS = {
+    "ad", "ads", "advert", "adverts", "advertisement", "adsense", "banner", "promo", "sponsor", "sponsored", "cookie", "cookies", "consent", "gdpr", "notice",
+    "alert", "newsletter", "subscribe", "subscription", "comment", "comments", "reply", "replies", "disqus", "respond", "related", "recommended", "popup", "modal",
+}
+
+
+def _outside_words(tag: str, names: str) -> set[str]:
+    if tag in ("html", "body", "article", "main"):
+        return set()
+    return _OUTSIDE_WORDS.intersection(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower()))
+
+
+def _without_marked(blocks: list[tuple[tuple[str, ...], str, int, tuple[int, ...]]], marks: list[set[str]]) -> list[tuple[tuple[str, ...], str, int]]:
+    """Blocks outside the containers whose names mark them as not the article.
+
+    A name may also tell of the layout around an article, so a container with most
+    of the page's running text stays; one named after comments, adverts or notices
+    only if it holds the page's main heading too.
+    """
+    held, headed, total = [0] * len(marks), [False] * len(marks), 0
+    for path, line, linked, inside in blocks:
+        worth = max(0, len(line) - 2 * linked)
+        total += worth
+        for k in inside:
+            held[k] += worth
+            headed[k] |= bool(path) and path[-1].split(".")[0] == "h1"
+    stays = [2 * n > total and (h1 or words.isdisjoint(_LONG_WORDS)) for n, h1, words in zip(held, headed, marks)]
+    return [(path, line, linked) for path, line, linked, inside in blocks if all(stays[k] for k in inside)]
 
 
 def page_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     """(path of the containers, text, characters in links) of each block outside menus, adverts and the like."""
     blocks, stack, text, linked = [], [], [], 0
     outside = links = 0
+    # Words that mark containers by name, and which of these containers are open.
+    marks: list[set[str]] = []
+    inside: list[int] = []
 
     def end_block() -> None:
         nonlocal linked
         line = " ".join(html.unescape("".join(text)).split())
         if line:
-            blocks.append((tuple(x[1] for x in stack if x[0] not in _INLINE), line, linked))
+            blocks.append((tuple(x[1] for x in stack if x[0] not in _INLINE), line, linked, tuple(inside)))
         text.clear()
         linked = 0
 
     def pop() -> None:
         nonlocal outside, links
-        tag, _, out = stack.pop()
+        tag, _, out, marked = stack.pop()
         outside -= out
+        if marked:
+            inside.pop()
         links -= tag == "a"
 
     for piece in _PIECE.finditer(page):
@@ -88,6 +119,9 @@ def page_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             continue
         if tag not in _INLINE:
             end_block()
+        # What stands in a head has no text of its own, so a head needs no end.
+        if tag == "head":
+            continue
         if closing:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
             # An inline end tag never closes the containers around it.
@@ -103,14 +137,20 @@ def page_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             elif stack[i][0] in _HOLDS:
                 break
         found = _NAMES.findall(attributes) if attributes.strip() else []
-        names = " ".join("".join(x[1:]) for x in found)
+        names, roles = (" ".join("".join(x[1:]) for x in found if (x[0].lower() == "role") == role) for role in (False, True))
         kind = "".join(f".{c}" for x in found if x[0].lower() == "class" for c in sorted(re.sub(r"\d+", "", "".join(x[1:])).split()))
-        out = _is_outside(tag, names, any(x[0] in ("article", "main") for x in stack)) or any(x[0].lower() == "hidden" for x in found)
-        stack.append((tag, tag + kind, out))
+        words = _outside_words(tag, names)
+        out = tag in _OUTSIDE or (tag == "header" and not any(x[0] in ("article", "main") for x in stack)) or any(x[0].lower() == "hidden" for x in found)
+        out = out or bool(_outside_words(tag, roles)) or (tag in _INLINE and bool(words))
+        marked = bool(words) and not out
+        if marked:
+            inside.append(len(marks))
+            marks.append(words)
+        stack.append((tag, tag + kind, out, marked))
         outside += out
         links += tag == "a"
     end_block()
-    return blocks
+    return _without_marked(blocks, marks)
 
 
 def best_container(blocks: list[tuple[tuple[str, ...], str, int]]) -> tuple[str, int] | None:

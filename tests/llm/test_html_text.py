@@ -1,6 +1,6 @@
 """Main text of small made-up pages: templates, broken markup, consensus and odd rows."""
 
-from marquee.llm.html_text import extract_main_text, page_blocks
+from marquee.llm.html_text import extract_main_text, main_text, page_blocks
 
 BODY = "<h1>Head &amp; line</h1><p>First  paragraph with <b>bold</b> words&nbsp;and more text.<p>Second&#8212;one<br>goes on <a href='#'>here</a>.</p>"
 TEXT = "Head & line\n\nFirst paragraph with bold words and more text.\n\nSecond—one goes on here."
@@ -32,3 +32,18 @@ def test_main_text_by_consensus(spark):
 
 def test_blocks_keep_page_order():
     assert [b[1] for b in page_blocks("<div>a<p>b</p>c<span>d</span></div>e")] == ["a", "b", "cd", "e"]
+
+
+def test_open_heads_and_empty_drawings_do_not_swallow_the_page():
+    head = "<html><head><title>T</title><meta charset=utf-8><style>p {}</style>"
+    assert main_text(f"{head}<body>{BODY}", None) == TEXT
+    assert main_text(f"{head}<div>{BODY}</div>", None) == TEXT
+    assert main_text(f"<body><svg class='x'/>{BODY}<svg><text>no</text></svg>", None) == TEXT
+
+
+def test_names_alone_do_not_discard_the_article():
+    side = "<div class='sidebar'><p>Other news</p></div>"
+    for name in ("has-sidebar", "elementor-widget", "post has-comments"):
+        assert main_text(f"<body><div class='{name}'><div>{BODY}</div>{side}</div>", None) == TEXT
+    talk = "<div class='comments'><p>" + "I have a lot to say about this. " * 40 + "</p></div>"
+    assert main_text(f"<body><div>{BODY}</div>{talk}", None) == TEXT
