@@ -116,12 +116,34 @@ def evaluate(expression: str) -> tuple[float, set[str]] | None:
     return stack[0][0], names
 
 
+def valid_beginning(tokens: list[str]) -> int:
+    """Length of the longest beginning that is a whole expression; a point after its last licence does not count."""
+    depth, operand, complete = 0, False, 0
+    for k, token in enumerate(tokens, 1):
+        if token.upper() in _BINDING:
+            if not operand:
+                break
+            operand = False
+        elif token == ")":
+            if not operand or not depth:
+                break
+            depth -= 1
+        elif operand:
+            break
+        elif token == "(":
+            depth += 1
+        else:
+            operand = True
+        if operand and not depth and token.rstrip(".").upper() not in ("", *_BINDING):
+            complete = k
+    return complete
+
+
 def _tagged(text: str) -> Iterator[tuple[float, set[str]]]:
     """Expressions behind identifier tags; of running text after one, its longest valid beginning counts."""
     for match in _TAG.finditer(text):
         tokens = re.findall(r"[()]|[^\s()]+", match[1])
-        parts = (evaluate(" ".join(tokens[:k]).rstrip(".")) for k in range(min(len(tokens), 64), 0, -1))
-        found = next((p for p in parts if p), None)
+        found = evaluate(" ".join(tokens[: valid_beginning(tokens)]).rstrip("."))
         if found:
             yield found
 

@@ -37,3 +37,11 @@ def test_expressions():
 def test_identifier_tag_gives_labels():
     found = scan_text("// SPDX-License-Identifier: MIT OR GPL-2.0-only\nint main;")
     assert found[5:] == ("gpl-2.0-only,mit", 1.0)
+
+
+def test_long_expressions_count_whole():
+    names = [f"gpl-{i}" for i in range(100)] + ["mit"]
+    listed = " OR ".join(names)
+    for expression in (listed, f"({listed})", f"{listed}. This file is free", f"({listed}) more text ("):
+        found = scan_text(f"SPDX-License-Identifier: {expression}")
+        assert found[5:] == (",".join(sorted(names)), 1.0)
