@@ -24,12 +24,12 @@ def _partitions(df: DataFrame) -> int:
 
 
 def _range_bounds(key: DataFrame, partitions: int) -> list[float]:
-    """Distinct interior bounds splitting the numeric column ``_bk`` into about ``partitions`` ranges."""
+    """Distinct interior bounds, at least one, splitting the numeric column ``_bk`` into about ``partitions`` ranges."""
     if partitions <= 1:
-        return []
+        return [0.0]
     probs = [i / partitions for i in range(1, partitions)]
     qs = key.where(F.col("_bk").isNotNull() & ~F.isnan("_bk")).approxQuantile("_bk", probs, 1.0 / (10 * partitions))
-    return sorted(set(q for q in qs if q is not None and math.isfinite(q)))
+    return sorted(set(q for q in qs if q is not None and math.isfinite(q))) or [0.0]
 
 
 def global_running_sum(

@@ -5,7 +5,8 @@ import pandas as pd
 import pytest
 
 from marquee.operators.sampling import hash_positions
-from marquee.operators.stats import exact_percentiles, global_running_sum, pairwise_correlations
+from marquee.operators.stats import exact_percentiles, global_running_sum, keyed_running_sum, pairwise_correlations
+from pyspark.sql import functions as F
 
 
 def test_global_running_sum_matches_cumsum_and_repeats(spark):
@@ -90,3 +91,9 @@ def test_kolmogorov_tail_for_small_and_large_values():
 
     want = {0.01: 1.0, 0.5: 0.9639452436648751, 1.0: 0.26999967167735456, 1.36: 0.04948587675537788}
     assert {x: kolmogorov_sf(x) for x in want} == pytest.approx(want, abs=1e-12)
+
+
+def test_running_sums_of_an_empty_table(spark):
+    none = spark.createDataFrame([], "k long, v long")
+    assert keyed_running_sum(none, "k", [F.col("v")], "v", "s").count() == 0
+    assert global_running_sum(none, ["v"], "v", "s").count() == 0
