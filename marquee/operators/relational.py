@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.operators.stats import keyed_running_sum
+
 
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -56,6 +58,20 @@ def fill_days(daily: DataFrame, keys: Sequence[str], day: str, measures: Sequenc
     return filled.select(*keys, day, *[F.coalesce(F.col(m), F.lit(0)).alias(m) for m in measures])
 
 
+def carry_forward(df: DataFrame, key: str, order: Column, value: str, within: Column, out: str = "carried_value", partitions: int | None = None) -> DataFrame:
+    """Adds ``out``: the last known ``value`` of the same key up to and including each row, NULL before the first.
+
+    ``key`` is an integral column and ``within`` a number in [0, 1) that never
+    decreases along ``order`` inside a key. Rows are numbered by how many known
+    values they follow, over ranges of the order, and fetch the value with their
+    number; a long series spans several tasks and is carried across their bounds.
+    """
+    known = df.withColumn("_known", F.col(value).isNotNull().cast("long"))
+    numbered = keyed_running_sum(known, key, [order], "_known", "_number", within=within, partitions=partitions)
+    values = numbered.where("_known = 1").select(key, "_number", F.col(value).alias(out))
+    return numbered.join(values, [key, "_number"], "left").drop("_known", "_number")
+
+
 def dedupe_exact(df: DataFrame) -> DataFrame:
     """Exact repeated rows count once (NULLs compare equal)."""
     return df.dropDuplicates()
