@@ -47,6 +47,12 @@ def fold_text(c: Column | str, letters_only: bool = False) -> Column:
     return F.trim(F.regexp_replace(F.trim(folded), r"\s+", " "))
 
 
+def letter_signature(c: Column | str) -> Column:
+    """The characters of the upper-cased text without white space, sorted by code point: equal for texts of the same letters."""
+    letters = F.regexp_extract_all(F.upper(_col(c)), F.lit(r"(?U)\S"), F.lit(0))
+    return F.array_join(F.sort_array(letters), "")
+
+
 def token_after(c: Column | str, delimiter: str = "@") -> Column:
     """Lower-cased second token, NULL without the delimiter (an email's domain)."""
     return F.lower(F.try_element_at(F.split(_col(c), delimiter, -1), F.lit(2)))

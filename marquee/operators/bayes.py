@@ -24,6 +24,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.plans.common import write_and_reload
+from marquee.session import work_path
+
 
 class _NBParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasProbabilityCol, HasRawPredictionCol):
     varSmoothing = Param(
@@ -101,3 +104,37 @@ class SmoothedGaussianNBModel(Model, _NBParams):
             .withColumn(self.getPredictionCol(), F.element_at(classes, best.cast("int")))
             .drop("_nb_joint")
         )
+
+
+def bernoulli_bayes(df: DataFrame, flags: dict[str, Column], categories: list[str], positive: Column) -> DataFrame:
+    """``df`` with ``probability``, that of the positive class under a Bernoulli model fitted on all its rows.
+
+    Features are the ``flags`` and one indicator per value of each category;
+    those that a row lacks count as well as those it has. Counts come from one
+    pass over the rows with add-one smoothing. All work is on log odds: the sum
+    over lacking features is the same for every row, so a row only adds what its
+    own features change. A NULL flag or category value is a lacking feature.
+    """
+    known = df.withColumn("_yes", F.coalesce(positive, F.lit(False)).cast("long"))
+    named = [F.when(flag, F.struct(F.lit(name).alias("feature"), F.lit("yes").alias("value"))) for name, flag in flags.items()]
+    named += [F.when(F.col(c).isNotNull(), F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value"))) for c in categories]
+    held = known.select("_yes", F.explode(F.array_compact(F.array(*named))).alias("_f"))
+    counts = held.groupBy("_f.feature", "_f.value").agg(F.sum("_yes").alias("yes"), F.count(F.lit(1)).alias("all"))
+    # Flags are features even if no row has them.
+    every = df.sparkSession.createDataFrame([(name, "yes", 0, 0) for name in flags], "feature string, value string, yes long, all long")
+    counts = counts.union(every).groupBy("feature", "value").agg(F.sum("yes").alias("yes"), F.sum("all").alias("all"))
+    size = known.agg(F.count(F.lit(1)).alias("n"), F.sum("_yes").alias("yes")).first()
+    n, yes = size["n"], size["yes"] or 0
+    if yes in (0, n):
+        return df.withColumn("probability", F.lit(float(yes > 0)))
+    in_yes, in_no = (F.col("yes") + 1) / F.lit(yes + 2.0), (F.col("all") - F.col("yes") + 1) / F.lit(n - yes + 2.0)
+    lacking = F.log(1 - in_yes) - F.log(1 - in_no)
+    folder = work_path(df.sparkSession, "bernoulli-bayes", fresh=True)
+    weights = write_and_reload(counts.select("feature", "value", lacking.alias("lacking"), (F.log(in_yes) - F.log(in_no) - lacking).alias("weight")), folder)
+    odds = F.lit(math.log(yes / (n - yes)) + weights.agg(F.sum("lacking")).first()[0])
+    out = df
+    for name, value in [*((name, F.when(flag, "yes")) for name, flag in flags.items()), *((c, F.col(c).cast("string")) for c in categories)]:
+        of_name = weights.where(F.col("feature") == name).select(F.col("value").alias("_value"), F.col("weight").alias(f"_{name}"))
+        out = out.join(of_name, value == F.col("_value"), "left").drop("_value")
+        odds = odds + F.coalesce(F.col(f"_{name}"), F.lit(0.0))
+    return out.withColumn("probability", 1 / (1 + F.exp(-odds))).select(*df.columns, "probability")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.operators.stats import keyed_running_sum
+from marquee.operators.stats import global_running_sum, keyed_running_sum
 
 
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
@@ -58,6 +58,28 @@ def fill_days(daily: DataFrame, keys: Sequence[str], day: str, measures: Sequenc
     return filled.select(*keys, day, *[F.coalesce(F.col(m), F.lit(0)).alias(m) for m in measures])
 
 
+def side_by_side(*frames: DataFrame) -> DataFrame:
+    """Sets unrelated tables next to each other, row for row; shorter ones end in NULLs. Column names must differ.
+
+    Rows are numbered in the order of a hash of their values, over ranges of that
+    order, and the tables meet on the numbers: no task sees a whole table.
+    """
+    sheet = None
+    for df in frames:
+        hashed = df.withColumns({"_one": F.lit(1), "_hash": F.xxhash64(*df.columns)})
+        numbered = global_running_sum(hashed, ["_hash"], "_one", "_row").drop("_one", "_hash")
+        sheet = numbered if sheet is None else sheet.join(numbered, "_row", "full")
+    return sheet.drop("_row")
+
+
+def split_side_by_side(sheet: DataFrame, lists: dict[str, tuple[str, str]]) -> dict[str, DataFrame]:
+    """Cuts a sheet of lists side by side into one table of distinct (key, value) per list; rows without a key go."""
+    return {
+        name: sheet.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(value).alias("value")).distinct()
+        for name, (key, value) in lists.items()
+    }
+
+
 def carry_forward(df: DataFrame, key: str, order: Column, value: str, within: Column, out: str = "carried_value", partitions: int | None = None) -> DataFrame:
     """Adds ``out``: the last known ``value`` of the same key up to and including each row, NULL before the first.
 

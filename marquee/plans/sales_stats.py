@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.functions.text import upper_trim
+from marquee.functions.text import letter_signature, upper_trim
 from marquee.operators.relational import safe_ratio
 from marquee.operators.stats import equal_width_bins, exact_percentiles, global_running_sum, value_ranks
 from marquee.plans.common import channel, is_ticket_scope, lines, paid_tickets
@@ -256,6 +256,26 @@ def repair_product_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_code.withColumn("_holders", holders).where(F.col("_holders") == 1).drop("_holders")
 
 
+def product_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product names that differ only in the order of their characters, in case or in blanks.
+
+    Lines are counted per name and code first, so names are compared once each,
+    however often they were sold.
+    """
+    named = lines(spark, data_dir).where(F.col("product").isNotNull()).groupBy("product", "product_code").agg(F.count(F.lit(1)).alias("lines"))
+    clusters = named.groupBy(letter_signature("product").alias("signature")).agg(
+        F.sort_array(F.collect_set("product")).alias("names"), F.sort_array(F.collect_set("product_code")).alias("product_codes"), F.sum("lines").alias("lines")
+    )
+    return clusters.where(F.size("names") > 1)
+
+
+PRODUCT_NAME_CLUSTERS_SQL = """
+SELECT array_to_string(list_sort(regexp_extract_all(upper(product), '[^\\s]')), '') AS signature,
+       list_sort(list_distinct(list(product))) AS names, list_sort(list_distinct(list(product_code))) AS product_codes, count(*) AS lines
+FROM ticket_lines WHERE product IS NOT NULL GROUP BY 1 HAVING count(DISTINCT product) > 1
+"""
+
+
 # Reference SQL of the jobs whose result SQL can state, over tables registered by name.
 CHANNEL_VALUE_COUNTS_SQL = """
 SELECT upper(trim(sales_channel)) AS value, count(*) AS lines, count(*)::DOUBLE / (SELECT count(*) FROM ticket_lines) AS proportion

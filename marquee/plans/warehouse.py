@@ -256,6 +256,57 @@ def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def monthly_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, sales beside recorded payments and the part of them that a payment gateway confirms.
+
+    Repeated payment rows count once. A card payment is confirmed by an approved
+    request with its reference, a bank transfer by a transfer with its id; the
+    gateways' repeated records are reduced to references before the join, so a
+    payment confirmed several times still counts once.
+    """
+    month = F.trunc("reference_date", "month").alias("month")
+    sales = lines(spark, data_dir).groupBy(month).agg(F.sum("net_sold_tkt_amt_itx").alias("sales_amount"))
+    approved = read_table(spark, data_dir, "card_gateway").where(F.col("overall_reason_code") == 100)
+    references = approved.select(F.lit("CARD").alias("gateway"), F.col("merchant_reference_number").alias("identifier"))
+    references = references.union(read_table(spark, data_dir, "bank_gateway").select(F.lit("BANK"), F.trim("comer_id")))
+    gateway = F.when(F.col("payment_method").startswith("TARJETA"), "CARD").when(F.col("payment_method") == "PSE", "BANK")
+    paid = read_table(spark, data_dir, "payments").dropDuplicates().withColumn("gateway", gateway)
+    # Amounts per reference first: many payments without one would meet in a single task of the join.
+    paid = paid.groupBy(month, "gateway", "identifier").agg(F.sum("payment_amt_itx").alias("amount"))
+    checked = paid.join(references.distinct().withColumn("confirmed", F.lit(True)), ["gateway", "identifier"], "left")
+    part = lambda condition, name: F.sum(F.when(condition, F.col("amount"))).alias(name)
+    totals = checked.groupBy("month").agg(
+        F.sum("amount").alias("paid_amount"), part(F.col("gateway").isNotNull(), "gateway_amount"), part(F.col("confirmed"), "confirmed_amount")
+    )
+    amounts = ["sales_amount", "paid_amount", "gateway_amount", "confirmed_amount"]
+    both = sales.join(totals, "month", "full").fillna(0.0, amounts)
+    return both.select(
+        "month", *amounts, (F.col("paid_amount") - F.col("sales_amount")).alias("difference"), (F.col("gateway_amount") - F.col("confirmed_amount")).alias("unconfirmed_amount")
+    )
+
+
+MONTHLY_CONTROL_TOTALS_SQL = """
+WITH sales AS (
+  SELECT CAST(date_trunc('month', reference_date) AS DATE) AS month, sum(net_sold_tkt_amt_itx) AS sales_amount FROM ticket_lines GROUP BY 1
+), paid AS (
+  SELECT CAST(date_trunc('month', reference_date) AS DATE) AS month, payment_amt_itx AS amount,
+         coalesce(payment_method LIKE 'TARJETA%', false) AS card, coalesce(payment_method = 'PSE', false) AS bank,
+         coalesce(identifier IN (SELECT merchant_reference_number FROM card_gateway WHERE overall_reason_code = 100), false) AS in_card,
+         coalesce(identifier IN (SELECT trim(comer_id) FROM bank_gateway), false) AS in_bank
+  FROM (SELECT DISTINCT * FROM payments)
+), totals AS (
+  SELECT month, sum(amount) AS paid_amount, coalesce(sum(amount) FILTER (card OR bank), 0) AS gateway_amount,
+         coalesce(sum(amount) FILTER ((card AND in_card) OR (bank AND in_bank)), 0) AS confirmed_amount
+  FROM paid GROUP BY month
+)
+SELECT month, coalesce(sales_amount, 0) AS sales_amount, coalesce(paid_amount, 0) AS paid_amount,
+       coalesce(gateway_amount, 0) AS gateway_amount, coalesce(confirmed_amount, 0) AS confirmed_amount,
+       coalesce(paid_amount, 0) - coalesce(sales_amount, 0) AS difference,
+       coalesce(gateway_amount, 0) - coalesce(confirmed_amount, 0) AS unconfirmed_amount
+FROM sales FULL JOIN totals USING (month)
+"""
+
+
 def duplicate_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose lines contain exact repeated rows, with the number of groups and extra copies."""
     raw = lines(spark, data_dir)

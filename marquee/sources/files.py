@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, FractionalType, StructField, StructType
+
+from marquee.session import work_path
 
 
 def scan_csv(
@@ -24,6 +26,12 @@ def scan_csv(
     return reader.csv(path)
 
 
+def locale_number(text: Column, decimal: str = ",", thousands: str = ".") -> Column:
+    """A number written with the given marks; text that is none becomes NULL."""
+    plain = F.regexp_replace(F.trim(text), re.escape(thousands), "") if thousands else F.trim(text)
+    return F.regexp_replace(plain, re.escape(decimal), ".").try_cast("double")
+
+
 def scan_csv_locale(
     spark: SparkSession,
     path: str | list[str],
@@ -44,8 +52,7 @@ def scan_csv_locale(
     out = []
     for c in df.columns:
         if c in decimal_columns:
-            text = F.regexp_replace(F.trim(F.col(c)), re.escape(thousands), "") if thousands else F.trim(F.col(c))
-            out.append(F.regexp_replace(text, re.escape(decimal), ".").try_cast("double").alias(c))
+            out.append(locale_number(F.col(c), decimal, thousands).alias(c))
         else:
             out.append(F.col(c))
     return df.select(*out)
@@ -68,6 +75,55 @@ def trim_report_rows(df: DataFrame, file: str, row_no: str, header_col: str, key
     return body.drop("_head", "_end")
 
 
+def scan_report_sheets(
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    sep: str = ";",
+    encoding: str = "ISO-8859-1",
+    decimal: str = ",",
+    thousands: str = ".",
+    date_format: str = "dd/MM/yyyy",
+) -> DataFrame:
+    """Rows of report sheets that an office program exported as text, without their banners and footers.
+
+    A sheet's table begins below the line that names the columns of ``schema``
+    and ends at the first line whose first column is empty. Lines carry their
+    place in the file (start of the split, then number within it), so a sheet of
+    any size is read in parallel. Places are stored once before lines are
+    compared by them. Dates and decimals follow the given local forms; text that
+    does not fit its column becomes NULL. Columns that the folder names hold,
+    such as ``year=2020``, are kept.
+    """
+    names = [f.name for f in schema.fields]
+    raw = spark.read.text(folder)
+    line = F.decode(F.col("value").cast("binary"), encoding)
+    cells = F.from_csv(line, F.lit(", ".join(f"`{n}` string" for n in names)), {"sep": sep, "mode": "PERMISSIVE"})
+    place = F.struct(F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("line"))
+    kept = [c for c in raw.columns if c != "value"]
+    placed = raw.select(*kept, F.col("_metadata.file_path").alias("_file"), place.alias("_place"), cells.alias("_cells"))
+    is_header = F.when((F.col(f"_cells.{names[0]}") == names[0]) & (F.col(f"_cells.{names[-1]}") == names[-1]), True)
+    placed = placed.select(*kept, "_file", "_place", is_header.alias("_header"), F.col(f"_cells.{names[0]}").alias("_key"), "_cells")
+    placed = write_lines(placed, work_path(spark, "report-sheets", fresh=True))
+    body = trim_report_rows(placed, "_file", "_place", "_header", "_key")
+
+    def typed(field: StructField) -> Column:
+        text = F.col(f"_cells.{field.name}")
+        if isinstance(field.dataType, DateType):
+            return F.try_to_timestamp(text, F.lit(date_format)).cast("date").alias(field.name)
+        if isinstance(field.dataType, FractionalType):
+            return locale_number(text, decimal, thousands).cast(field.dataType).alias(field.name)
+        return F.trim(text).try_cast(field.dataType).alias(field.name)
+
+    return body.select(*kept, *[typed(f) for f in schema.fields])
+
+
+def write_lines(df: DataFrame, path: str) -> DataFrame:
+    """Stores ``df`` in a new folder and reads it back, so generated line numbers stay as they are."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def catalog_table(spark: SparkSession, name: str, df: DataFrame | None = None, mode: str = "errorifexists") -> DataFrame:
     """Reads a table of the session catalog by name, writing ``df`` to it first when given."""
     if df is not None:

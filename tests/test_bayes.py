@@ -1,12 +1,14 @@
 """The smoothed Gaussian naive Bayes against MLlib's Gaussian naive Bayes at MLlib's variance floor."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from marquee.operators.bayes import SmoothedGaussianNB
+from marquee.operators.bayes import SmoothedGaussianNB, bernoulli_bayes
+from marquee.plans import churn
 
 
 def test_matches_mllib_gaussian(spark):
@@ -37,3 +39,29 @@ def test_smoothing_tames_constant_indicators(spark):
     smooth = SmoothedGaussianNB(varSmoothing=0.5).fit(df).transform(test).first()["prediction"]
     # The indicator is constant (0) in class 1, so the tiny floor forces class 0; a wider floor lets x decide.
     assert sharp == 0.0 and smooth == pytest.approx(1.0)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_bernoulli_model_equals_the_product_of_probabilities(spark, data_root, folder):
+    df = pd.read_parquet(f"{data_root}/{folder}/churn_accounts.parquet")
+    clean = lambda c: df[c].str.strip().str.lower() == "yes"
+    held = np.column_stack([clean("international_plan"), clean("voice_mail_plan"), *[df[c] == v for c in ("state", "area_code") for v in df[c].dropna().unique()]])
+    classes = [clean("churn").to_numpy(), ~clean("churn").to_numpy()]
+    joint = []
+    for members in classes:
+        p = (held[members].sum(0) + 1) / (members.sum() + 2)
+        joint.append(members.mean() * np.where(held, p, 1 - p).prod(1))
+    want = dict(zip(df.account_id, joint[0] / (joint[0] + joint[1])))
+    got = churn.churn_bernoulli_bayes(spark, f"{data_root}/{folder}").collect()
+    assert len(got) == len(df)
+    for r in got:
+        assert r.probability == pytest.approx(want[r.account_id], rel=1e-9) and r.prediction == ("yes" if r.probability > 0.5 else "no")
+
+
+def test_bernoulli_model_of_one_class_and_absent_flag(spark):
+    rows = spark.createDataFrame([(1, "a", True), (2, None, False), (3, "b", False)], "k int, c string, y boolean")
+    got = {r.k: r.probability for r in bernoulli_bayes(rows, {"f": F.lit(False)}, ["c"], F.col("y")).collect()}
+    # Row 2 has no feature: flag absent in both classes, values a and b.
+    yes, no = 1 / 3 * (2 / 3) * (1 / 3) * (2 / 3), 2 / 3 * (3 / 4) * (3 / 4) * (2 / 4)
+    assert got[2] == pytest.approx(yes / (yes + no))
+    assert [r.probability for r in bernoulli_bayes(rows.where("not y"), {}, ["c"], F.col("y")).collect()] == [0.0, 0.0]

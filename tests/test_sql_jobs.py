@@ -2,7 +2,7 @@
 
 import pytest
 
-from marquee.plans import churn, customers, payments, retail, sales_stats, timeseries, warehouse
+from marquee.plans import churn, contacts, customers, payments, retail, sales_stats, timeseries, warehouse
 from tests.compare import assert_same
 
 CASES = [
@@ -28,6 +28,9 @@ CASES = [
     (customers.build_baskets, customers.BUILD_BASKETS_SQL),
     (warehouse.latest_capacity, warehouse.LATEST_CAPACITY_SQL),
     (payments.card_issuer_master, payments.CARD_ISSUER_MASTER_SQL),
+    (contacts.place_dimension, contacts.PLACE_DIMENSION_SQL),
+    (warehouse.monthly_control_totals, warehouse.MONTHLY_CONTROL_TOTALS_SQL),
+    (sales_stats.product_name_clusters, sales_stats.PRODUCT_NAME_CLUSTERS_SQL),
     (retail.clean_customer_accounts, retail.CLEAN_CUSTOMER_ACCOUNTS_SQL),
 ]
 
