@@ -95,7 +95,8 @@ def oversample_minority(
         if variant == "borderline":
             weight = F.when((F.col("_maj") * 2 >= size) & (F.col("_maj") < size), 1.0).otherwise(0.0)
         else:
-            weight = F.col("_maj").cast("double") / size
+            # Whole numbers, so that the running weights end exactly at their total.
+            weight = F.col("_maj").cast("double")
         weighted = minor.join(majority.select(F.col("qid").alias("_id"), weight.alias("_w")), "_id", "left")
         weighted = weighted.withColumn("_w", F.coalesce(F.col("_w"), F.lit(0.0)))
     elif variant == "svm":
