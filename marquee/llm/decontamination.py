@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.words import row_key
+from marquee.llm.words import likely_rows, row_key
 from marquee.plans.common import write_and_reload
 from marquee.session import work_path
 from marquee.sources.tables import read_table
@@ -169,7 +169,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     texts = docs.select(row_key().alias("doc_key"), F.col("doc_id"), "text")
     hits = write_and_reload(window_hits(texts, windows), f"{path}/hits")
 
-    both = texts.join(hits, "doc_key").join(items, "item_id").withColumn("own", marked_words(F.col("text"))).drop("text")
+    both = likely_rows(texts, "doc_key", hits).join(hits, "doc_key").join(items, "item_id").withColumn("own", marked_words(F.col("text"))).drop("text")
     own_codes = F.when(F.col("plain"), F.transform("own", own_word)).otherwise(F.transform("own", template_word))
     # Shifts are searched in cells of ``reach``, each with its neighbours.
     reach = F.col("reach")

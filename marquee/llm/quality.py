@@ -110,7 +110,7 @@ def training_rows(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS)
     """Texts and grades of up to ``fit_rows`` labelled documents, chosen by a hash of the id."""
     graded = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "quality")
     some = graded.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(fit_rows)
-    return docs.select("doc_id", "text").join(some, "doc_id")
+    return docs.select("doc_id", "text").join(F.broadcast(some), "doc_id")
 
 
 def score_quality(docs: DataFrame, model: dict, out: str = "score") -> DataFrame:

@@ -23,13 +23,13 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
@@ -42,6 +42,10 @@ from marquee.sources.tables import read_table
 LEVEL_RATIO = 1.5
 # Signature bytes that travel; equal ones by chance only cost a comparison.
 SIGNATURE_BYTES = 6
+# Shingles of all texts for each group of signatures that one task compares.
+SHINGLES_PER_PART = 1 << 24
+# Counters of how many sets hold a shingle, and how many of them travel together.
+COUNTERS, PIECE = 1 << 24, 1 << 14
 # Sets searched together in one task.
 BLOCK_SETS = 6000
 # Short lists are merged on a heap up to so many ids; longer ones by a merge sort, which gives the same.
@@ -106,13 +110,13 @@ def _name_sets(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["row_key"], pa.array(counts, pa.int64()), pa.array(names, pa.int64())], ["doc_id", "row_key", "n_shingles", "set_id"])
 
 
-def _route(batches: Iterable[pa.RecordBatch], size: int, threshold: float, parts: int) -> Iterator[pa.RecordBatch]:
+def _route(batches: Iterable[pa.RecordBatch], size: int, signatures_of: Callable[[np.ndarray], np.ndarray], parts: int) -> Iterator[pa.RecordBatch]:
     """Packed signatures by part; one row per part and slice keeps the shuffle close to the raw bytes."""
     for batch in batches:
         sets: dict[int, np.ndarray] = {}
         for items in _texts_to_sets(batch["text"], size):
             if len(items):
-                sets.setdefault(set_digest(items), set_signatures(items, threshold))
+                sets.setdefault(set_digest(items), signatures_of(items))
         names = np.fromiter(sets, np.int64, len(sets))
         for at in range(0, len(names), 1 << 16):
             some = list(sets.values())[at : at + (1 << 16)]
@@ -237,28 +241,59 @@ def _search(table: pa.Table, size: int, threshold: float) -> pa.Table:
     return pa.table({"a": pa.array([names[i] for i, _ in links], pa.int64()), "b": pa.array([names[j] for _, j in links], pa.int64())})
 
 
-def _spell(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _tally(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """How many sets of this task hold shingles of each counter, in pieces."""
+    counts = np.zeros(COUNTERS, np.uint8)
     for batch in batches:
-        for items in _texts_to_sets(batch["text"], size):
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(items), set_digest(items))), pa.array(items.view(np.int64)), pa.array(np.full(len(items), len(items)))], ["set_id", "item", "n"])
+        for _, data, offsets in text_slices(batch["text"]):
+            found = np.concatenate(shingles(*hashed_words(data, offsets), size))
+            counter, held = np.unique(found % np.uint64(COUNTERS), return_counts=True)
+            counts[counter] = np.minimum(counts[counter] + held, 255)
+    pieces = counts.reshape(-1, PIECE)
+    used = np.flatnonzero(pieces.any(1))
+    yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array([pieces[i].tobytes() for i in used], pa.binary())], ["piece", "counts"])
+
+
+def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums the counters of pieces that follow one another; one piece is held at a time."""
+    done = lambda: pa.RecordBatch.from_arrays([pa.array([piece], pa.int32()), pa.array([total.astype(np.uint8).tobytes()], pa.binary())], ["piece", "counts"])
+    piece, total = None, None
+    for batch in batches:
+        for other, counts in zip(batch["piece"].to_pylist(), batch["counts"].to_pylist()):
+            if other != piece:
+                if piece is not None:
+                    yield done()
+                piece, total = other, np.zeros(PIECE, np.int64)
+            total = np.minimum(total + np.frombuffer(counts, np.uint8), 255)
+    if piece is not None:
+        yield done()
+
 
+def shingle_counts(sets: DataFrame, size: int) -> np.ndarray:
+    """About how many sets hold a shingle, up to 255, by its hash modulo ``COUNTERS``. The table has one size for any input."""
+    tallied = sets.select("text").mapInArrow(partial(_tally, size=size), "piece int, counts binary")
+    counts = np.zeros((COUNTERS // PIECE, PIECE), np.uint8)
+    for row in tallied.repartition("piece").sortWithinPartitions("piece").mapInArrow(_add_up, "piece int, counts binary").collect():
+        counts[row.piece] = np.frombuffer(row.counts, np.uint8)
+    return counts.ravel()
 
-def _meet_on_rare(sets: DataFrame, size: int, threshold: float) -> DataFrame:
-    """Blocks of sets that share one of their rarest shingles, for sets that hash groups left in large blocks.
+
+def rare_shingles(items: np.ndarray, threshold: float, counts: np.ndarray) -> np.ndarray:
+    """So many of a set's rarest shingles that linked sets have one in common; those no other set holds are left out.
 
     Of n shingles, n - ceil(threshold * n) + 1 taken in one common order hold a
     shared one for every linked pair. Rare ones come first, so a passage that
     many otherwise different texts hold brings nobody together.
     """
-    items = sets.select("text").mapInArrow(partial(_spell, size=size), "set_id long, item long, n long")
-    repeated = items.groupBy("item").agg(F.count("*").alias("sets")).where("sets > 1")
-    held = items.join(repeated, "item")
-    rank = Window.partitionBy("set_id").orderBy("sets", "item")
-    single = F.col("n") - F.count("*").over(Window.partitionBy("set_id"))
-    least = F.col("n") - F.ceil(F.lit(threshold) * F.col("n") - 1e-9) + 1
-    first = held.select("set_id", "item", F.row_number().over(rank).alias("at"), (least - single).alias("keep")).where("at <= keep").select("set_id", "item")
-    hubs = first.groupBy("item").agg(F.min("set_id").alias("hub"), F.count("*").alias("met")).where("met > 1").drop("met")
-    return connected_components(first.join(hubs, "item").select(F.col("set_id").alias("a"), F.col("hub").alias("b")))
+    held = counts[items % np.uint64(COUNTERS)]
+    first = np.lexsort((items, held))[: len(items) - math.ceil(threshold * len(items) - 1e-9) + 1]
+    return items[first[held[first] > 1]]
+
+
+def _met_sets(texts: DataFrame, size: int, signatures: Callable[[np.ndarray], np.ndarray], parts: int) -> DataFrame:
+    """Blocks of sets that hang together by equal signatures."""
+    routed = texts.select("text").mapInArrow(partial(_route, size=size, signatures_of=signatures, parts=parts), "part int, names binary, owners binary, signatures binary")
+    return connected_components(routed.groupBy("part").applyInArrow(_meet, "a long, b long"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_sets: int = BLOCK_SETS) -> DataFrame:
@@ -278,21 +313,21 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
     names = partial(_name_sets, size=shingle_words)
     keyed = texts.select("doc_id", row_key().alias("row_key"), "text")
     named = write_and_reload(keyed.mapInArrow(names, "doc_id long, row_key long, n_shingles long, set_id long"), f"{run}/sets")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    routed = texts.select("text").mapInArrow(partial(_route, size=shingle_words, threshold=threshold, parts=parts), "part int, names binary, owners binary, signatures binary")
-    blocks = connected_components(routed.groupBy("part").applyInArrow(_meet, "a long, b long"))
+    shingled = named.agg(F.sum("n_shingles")).first()[0] or 0
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), shingled // SHINGLES_PER_PART)
+    blocks = _met_sets(texts, shingle_words, partial(set_signatures, threshold=threshold), parts)
 
     # One row stands for all equal sets; its text is fetched to rebuild the set.
-    chosen = named.join(blocks.withColumnRenamed("node", "set_id"), "set_id").groupBy("set_id").agg(
-        F.min("row_key").alias("row_key"), F.first("component").alias("block")
-    )
+    distinct = named.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("row_key").alias("row_key"))
+    chosen = distinct.join(blocks.select(F.col("node").alias("set_id"), F.col("component").alias("block")), "set_id")
     met = keyed.join(chosen, "row_key").select("set_id", "block", "text")
     met = write_and_reload(met, f"{run}/met")
     sizes = met.groupBy("block").agg(F.count("*").alias("sets"))
     small = met.join(sizes.where(F.col("sets") <= block_sets).select("block"), "block").select("set_id", "block", "text", F.lit(1).alias("of"))
     large = met.join(sizes.where(F.col("sets") > block_sets).select("block"), "block").drop("block")
     if not large.isEmpty():
-        again = _meet_on_rare(large, shingle_words, threshold).select(F.col("node").alias("set_id"), F.col("component").alias("block"))
+        rare = partial(rare_shingles, threshold=threshold, counts=shingle_counts(large, shingle_words))
+        again = _met_sets(large, shingle_words, rare, parts).select(F.col("node").alias("set_id"), F.col("component").alias("block"))
         sizes = again.groupBy("block").agg(F.ceil(F.count("*") / block_sets).cast("int").alias("of"))
         small = small.unionByName(large.join(again, "set_id").join(sizes, "block").select("set_id", "block", "text", "of"))
     part = F.pmod(F.col("set_id"), F.col("of")).cast("int")

@@ -14,10 +14,12 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
+# Some 50 MB when broadcast.
+REMAINDERS = 1 << 21
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -100,6 +102,17 @@ def shingles(words: np.ndarray, bounds: np.ndarray, size: int) -> list[np.ndarra
     return out
 
 
+def likely_rows(df: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose 64-bit ``key`` is in ``keys``, and few others, without a shuffle of ``df``.
+
+    Only remainders of the keys are compared; they are broadcast, and there are
+    ``REMAINDERS`` of them at most, whatever the number of keys. An exact join is
+    to follow; it then moves few rows besides those it keeps.
+    """
+    held = keys.select(F.pmod(key, F.lit(REMAINDERS)).alias("_remainder")).distinct()
+    return df.withColumn("_remainder", F.pmod(key, F.lit(REMAINDERS))).join(F.broadcast(held), "_remainder", "left_semi").drop("_remainder")
+
+
 def row_key() -> Column:
     """Names a document row by ``doc_id`` and ``text``; identical rows share it, rows that repeat only an id do not."""
     return F.xxhash64("doc_id", "text")
