@@ -242,16 +242,18 @@ def _search(table: pa.Table, size: int, threshold: float) -> pa.Table:
 
 
 def _tally(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """How many sets of this task hold shingles of each counter, in pieces."""
+    """Counters that the sets of this task raise and by how much, in pieces: their data grow with the shingles, not with the table."""
     counts = np.zeros(COUNTERS, np.uint8)
     for batch in batches:
         for _, data, offsets in text_slices(batch["text"]):
             found = np.concatenate(shingles(*hashed_words(data, offsets), size))
             counter, held = np.unique(found % np.uint64(COUNTERS), return_counts=True)
             counts[counter] = np.minimum(counts[counter] + held, 255)
-    pieces = counts.reshape(-1, PIECE)
-    used = np.flatnonzero(pieces.any(1))
-    yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array([pieces[i].tobytes() for i in used], pa.binary())], ["piece", "counts"])
+    raised = np.flatnonzero(counts)
+    cuts = np.searchsorted(raised, np.arange(0, COUNTERS + 1, PIECE))
+    rows = [(i, (raised[a:b] % PIECE).astype(np.uint16).tobytes(), counts[raised[a:b]].tobytes()) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+    if rows:
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], ["piece", "places", "counts"])
 
 
 def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,19 +261,20 @@ def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     done = lambda: pa.RecordBatch.from_arrays([pa.array([piece], pa.int32()), pa.array([total.astype(np.uint8).tobytes()], pa.binary())], ["piece", "counts"])
     piece, total = None, None
     for batch in batches:
-        for other, counts in zip(batch["piece"].to_pylist(), batch["counts"].to_pylist()):
+        for other, places, counts in zip(*(batch[c].to_pylist() for c in ("piece", "places", "counts"))):
             if other != piece:
                 if piece is not None:
                     yield done()
                 piece, total = other, np.zeros(PIECE, np.int64)
-            total = np.minimum(total + np.frombuffer(counts, np.uint8), 255)
+            at = np.frombuffer(places, np.uint16)
+            total[at] = np.minimum(total[at] + np.frombuffer(counts, np.uint8), 255)
     if piece is not None:
         yield done()
 
 
 def shingle_counts(sets: DataFrame, size: int) -> np.ndarray:
     """About how many sets hold a shingle, up to 255, by its hash modulo ``COUNTERS``. The table has one size for any input."""
-    tallied = sets.select("text").mapInArrow(partial(_tally, size=size), "piece int, counts binary")
+    tallied = sets.select("text").mapInArrow(partial(_tally, size=size), "piece int, places binary, counts binary")
     counts = np.zeros((COUNTERS // PIECE, PIECE), np.uint8)
     for row in tallied.repartition("piece").sortWithinPartitions("piece").mapInArrow(_add_up, "piece int, counts binary").collect():
         counts[row.piece] = np.frombuffer(row.counts, np.uint8)
