@@ -153,13 +153,11 @@ def scan_text(text: str | None) -> tuple[int, int, int | None, int | None, str,
     words = (text or "").encode("utf-8", "replace").translate(_WORD_BYTES).split()
     line = f" {b' '.join(words).decode('utf-8', 'replace')} "
     places, base, labels, values = [], set(), set(), []
-    counted, at = 0, 0
+    counted, at, tagged = 0, 0, False
     for end, phrase in _automaton().iter(line):
         start = end - len(phrase) - 1
         if phrase == TAG_PHRASE:
-            for value, names in _tagged(text):
-                values.append(value)
-                labels |= names
+            tagged = True
             continue
         if phrase in BASE_PHRASES:
             # A longer phrase may begin before one that ended earlier.
@@ -169,6 +167,10 @@ def scan_text(text: str | None) -> tuple[int, int, int | None, int | None, str,
         label = BASE_PHRASES.get(phrase) or NOTICE_PHRASES[phrase]
         labels.add(label)
         values.append(freedom(label))
+    # All tags are read in one pass, however many the text has.
+    for value, names in _tagged(text) if tagged else ():
+        values.append(value)
+        labels |= names
     joined = lambda names: ",".join(sorted(names))
     return len(words), len(places), min(places, default=None), max(places, default=None), joined(base), joined(labels | base), float(min(values, default=0.0))
 

@@ -23,6 +23,8 @@ from marquee.sources.tables import read_table
 # A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 RANK_SLICES = 4096
+# A document of so many words has the odds of its source.
+COMMON_WORDS = 256.0
 
 
 def word_count(text: str = "text") -> Column:
@@ -55,6 +57,11 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most: float) -> D
     return capped.select("source", "source_size", F.when(F.col("full"), F.col("cap")).otherwise(shared).alias("target"))
 
 
+def length_odds(size: Column) -> Column:
+    """Odds of a document within its source: long ones are favoured, by the square root of their words."""
+    return F.sqrt((size + 1) / F.lit(COMMON_WORDS))
+
+
 def _rank(share: Column, odds: Column, seed: int) -> Column:
     """Rank in (0, 1): random odds over inclusion odds, drawn from the document's id."""
     u = (F.pmod(F.xxhash64(F.col("_mix_id"), F.lit(seed)), F.lit(1 << 52)) + F.lit(0.5)) / F.lit(float(1 << 52))
@@ -62,13 +69,13 @@ def _rank(share: Column, odds: Column, seed: int) -> Column:
     return F.when(share > 0, q / (1 + q)).otherwise(F.lit(1.0))
 
 
-def mixture_plan(sized: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3.0, odds: Column | None = None, seed: int = 17) -> DataFrame:
+def mixture_plan(sized: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3.0, seed: int = 17) -> DataFrame:
     """One row per source: its size, target, whole copies of each document, and where its draw ends.
 
-    ``sized`` has ``doc_id``, ``source`` and ``size``. ``odds`` raises or lowers
-    a document's chance within its source (default: all alike).
+    ``sized`` has ``doc_id``, ``source`` and ``size``; ``length_odds`` of the
+    size raise or lower a document's chance within its source.
     """
-    spark, odds = sized.sparkSession, F.lit(1.0) if odds is None else odds
+    spark, odds = sized.sparkSession, length_odds(F.col("size"))
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     whole = F.floor(copies + 1e-9)
@@ -93,12 +100,15 @@ def mixture_plan(sized: DataFrame, weights: Sequence[float] = (5, 2, 1), most: f
     return write_and_reload(plan, f"{path}/plan")
 
 
-def with_copies(docs: DataFrame, plan: DataFrame, out: str = "copies", odds: Column | None = None, seed: int = 17) -> DataFrame:
-    """``docs`` with the number of times the mixture takes each document; other columns stay as they are."""
+def with_copies(docs: DataFrame, plan: DataFrame, size: Column | None = None, out: str = "copies", seed: int = 17) -> DataFrame:
+    """``docs`` with the number of times the mixture takes each; other columns stay as they are.
+
+    ``size`` is the number of words of a document (default: the column ``size``).
+    """
+    size = F.col("size") if size is None else size
     of = plan.select(*[F.col(c).alias(f"_mix_{c}") for c in ("source", "whole", "share", "cut")])
-    odds = F.lit(1.0) if odds is None else odds
     joined = docs.withColumn("_mix_id", F.col("doc_id")).join(of, docs["source"].eqNullSafe(of["_mix_source"]))
-    drawn = F.coalesce(_rank(F.col("_mix_share"), odds, seed) <= F.col("_mix_cut"), F.lit(False))
+    drawn = F.coalesce(_rank(F.col("_mix_share"), length_odds(size), seed) <= F.col("_mix_cut"), F.lit(False))
     return joined.withColumn(out, F.col("_mix_whole").cast("long") + drawn.cast("long")).drop("_mix_id", *of.columns)
 
 
@@ -116,7 +126,7 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: f
     Rows that repeat an id are drawn together. An empty table gives an empty one.
     """
     plan = mixture_plan(sized_documents(docs), weights, most)
-    taken = with_copies(docs, plan, out="_mix_copies")
+    taken = with_copies(docs, plan, word_count(), out="_mix_copies")
     each = F.explode(F.array_repeat(F.lit(0), F.col("_mix_copies").cast("int")))
     return taken.where("_mix_copies > 0").withColumn("_mix_copy", each).select(*[F.col(f"`{c}`") for c in docs.columns])
 

@@ -39,6 +39,13 @@ def test_identifier_tag_gives_labels():
     assert found[5:] == ("gpl-2.0-only,mit", 1.0)
 
 
+def test_each_tag_is_read_once(monkeypatch):
+    read = []
+    monkeypatch.setattr("marquee.llm.licences.evaluate", lambda expression, known=evaluate: read.append(expression) or known(expression))
+    found = scan_text("SPDX-License-Identifier: MIT\n" * 300 + "SPDX-License-Identifier: ISC")
+    assert found[5:] == ("isc,mit", 1.0) and len(read) == 301
+
+
 def test_long_expressions_count_whole():
     names = [f"gpl-{i}" for i in range(100)] + ["mit"]
     listed = " OR ".join(names)

@@ -48,5 +48,14 @@ def test_taken_words_come_near_targets_and_repeat(spark):
     assert mixed.count() == taken.agg(F.sum("copies")).first()[0]
 
 
+def test_long_documents_are_drawn_more_often(spark):
+    # Source a is drawn in part only; over many ids the odds of long and short documents show.
+    rows = spark.range(40_000).selectExpr("id doc_id", "if(id % 4 = 0, 'b', 'a') source", "if(id % 4 = 0, 200, if(id % 2 = 0, 15, 255)) size")
+    taken = with_copies(rows, mixture_plan(rows, weights=(1, 3))).where("source = 'a'")
+    short, long = (r.share for r in taken.groupBy("size").agg(F.avg("copies").alias("share")).orderBy("size").collect())
+    assert 0.05 < short < long < 0.95
+    assert long / (1 - long) / (short / (1 - short)) == pytest.approx((256 / 16) ** 0.5, rel=0.15)
+
+
 def test_empty_table(spark):
     assert mix_documents(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
