@@ -105,13 +105,18 @@ def published_name(data_dir: str, name: str) -> str:
     return f"{name}_{dataset_tag(data_dir)}"
 
 
-def publish_table(df: DataFrame, data_dir: str, name: str) -> DataFrame:
+def publish_table(df: DataFrame, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
     """Writes a job's table and makes it the current version under ``published_name``.
 
     The name is a catalog view over the files of the latest run, switched once
     they are complete: readers see the old version or the new one, never a mix.
+    It stands in ``schema``, which is created if absent, or else in the current one.
     """
     path = output_path(df.sparkSession, data_dir, name)
     stored = write_and_reload(df, path)
-    df.sparkSession.sql(f"CREATE OR REPLACE VIEW {published_name(data_dir, name)} AS SELECT * FROM parquet.`{path}`")
+    view = published_name(data_dir, name)
+    if schema:
+        df.sparkSession.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+        view = f"{schema}.{view}"
+    df.sparkSession.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")
     return stored

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.stats import keyed_running_sum
+from marquee.plans.common import publish_table
 from marquee.sources.tables import read_table
 
 
@@ -368,3 +369,26 @@ SELECT c_custkey, balance_usd, CASE WHEN high = low THEN 0 ELSE (balance_usd - l
        usd IS NULL AS balance_filled, c_mktsegment IS NULL AS segment_filled
 FROM kept, span
 """
+
+
+def order_headers_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders with plain dates, unknown amounts as NULL and the total of their lines, published in schema ``silver``.
+
+    Lines are summed per order before the join, so an order stays one row. An
+    order without lines, or whose lines all lack a price, has no total.
+    """
+    known = lambda c: F.when(~F.isnan(c), F.col(c))
+    totals = read_table(spark, data_dir, "lineitem").groupBy(F.col("l_orderkey").alias("o_orderkey")).agg(F.sum(known("l_extendedprice")).alias("lines_total"))
+    headers = read_table(spark, data_dir, "orders").join(totals, "o_orderkey", "left").select(
+        "o_orderkey", "o_custkey", "o_orderstatus", "o_orderpriority",
+        F.to_date("o_orderdate").alias("order_date"), known("o_totalprice").alias("total_price"), "lines_total",
+    )
+    return publish_table(headers, data_dir, "order_headers", schema="silver")
+
+
+ORDER_HEADERS_SILVER_SQL = """
+SELECT o_orderkey, o_custkey, o_orderstatus, o_orderpriority, CAST(o_orderdate AS DATE) AS order_date,
+       CASE WHEN NOT isnan(o_totalprice) THEN o_totalprice END AS total_price,
+       (SELECT sum(l_extendedprice) FROM lineitem WHERE l_orderkey = o_orderkey AND NOT isnan(l_extendedprice)) AS lines_total
+FROM orders
+"""

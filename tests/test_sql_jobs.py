@@ -2,7 +2,7 @@
 
 import pytest
 
-from marquee.plans import churn, contacts, customers, payments, retail, sales_stats, timeseries, warehouse
+from marquee.plans import churn, contacts, customers, links, payments, retail, sales_stats, timeseries, warehouse
 from tests.compare import assert_same
 
 CASES = [
@@ -32,6 +32,7 @@ CASES = [
     (warehouse.monthly_control_totals, warehouse.MONTHLY_CONTROL_TOTALS_SQL),
     (sales_stats.product_name_clusters, sales_stats.PRODUCT_NAME_CLUSTERS_SQL),
     (retail.clean_customer_accounts, retail.CLEAN_CUSTOMER_ACCOUNTS_SQL),
+    (retail.order_headers_silver, retail.ORDER_HEADERS_SILVER_SQL),
 ]
 
 
@@ -40,3 +41,19 @@ CASES = [
 def test_matches_sql(spark, data_root, query, sql, folder):
     data_dir = f"{data_root}/{folder}"
     assert_same(query(spark, data_dir), data_dir, sql, rel=1e-7)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_link_audit(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    audit = links.warehouse_link_audit(spark, data_dir)
+    assert_same(audit.where("link <> 'webhook_order'"), data_dir, links.TABLE_LINKS_SQL)
+    webhook = audit.where("link = 'webhook_order'").first()
+    assert webhook.total_rows == webhook.null_rows + webhook.matched_rows + webhook.orphan_rows > 0
+
+
+def test_links_of_empty_tables_and_odd_keys(spark):
+    source = spark.createDataFrame([(1, "a"), (1, "a"), (1, None), (2, "b"), (2, "b"), (3, "c")], "x int, y string")
+    target = spark.createDataFrame([(1, "a"), (1, "a"), (1, None), (2, "a")], "p int, q string")
+    assert tuple(links.link_counts("k", source, target).first()) == ("k", 6, 1, 2, 3, 2)
+    assert tuple(links.link_counts("k", source.limit(0), target).first()) == ("k", 0, 0, 0, 0, 0)
