@@ -23,24 +23,29 @@ from marquee.plans.common import write_and_reload
 from marquee.session import work_path
 from marquee.sources.tables import read_table
 
+# Attributes of a tag: a quote opens a value only behind an equals sign.
+_ATTRIBUTES = r"(?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^<>])*+"
 _PIECE = re.compile(
-    r"<!--.*?(?:-->|\Z)|<svg\b(?:[^<>\"']|\"[^\"]*\"|'[^']*')*/>"
-    r"|<(script|style|noscript|template|textarea|select|svg|iframe|title|button)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|([^<]+|<)",
+    rf"<!--.*?(?:-->|\Z)|<svg\b(?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^<>/]|/(?!>))*+/>"
+    r"|<(script|style|noscript|template|textarea|svg|iframe|title)\b.*?(?:</\1\s*>|\Z)"
+    # Fields and buttons with an end; one without is ended by the next block.
+    r"|<(button|select)\b(?:(?!</?\2\b).)*+</\2\s*>"
+    rf"|<(/?)([a-zA-Z][\w:-]*)({_ATTRIBUTES})>|<[!?][^>]*>|([^<]+|<)",
     re.S | re.I,
 )
-_NAMES = re.compile(r"""\b(class|id|role|hidden)\s*(?:=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/"'][^\s=/]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+_NAMING = {"class", "id", "role", "hidden"}
 # Elements without content, and those that do not part a line of text.
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {
-    "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s",
+    "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "button", "select",
     "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var",
 }
 # A start tag on the left ends an open element on the right.
 _CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
 _HOLDS = {"ul", "ol", "dl", "table", "article", "section", "main", "div", "blockquote"}
 # Elements and words in class, id or role that mark what is not the article.
-_OUTSIDE = {"nav", "footer", "aside", "form", "dialog", "menu"}
+_OUTSIDE = {"nav", "footer", "aside", "form", "dialog", "menu", "button", "select"}
 _OUTSIDE_WORDS = {
     "nav", "navbar", "navigation", "menu", "sidebar", "side", "footer", "header", "masthead", "ad", "ads", "advert", "adverts", "advertisement", "adsense",
     "banner", "promo", "sponsor", "sponsored", "cookie", "cookies", "consent", "gdpr", "notice", "alert", "newsletter", "subscribe", "subscription", "share",
@@ -105,7 +110,7 @@ def page_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         links -= tag == "a"
 
     for piece in _PIECE.finditer(page):
-        _, closing, tag, attributes, words = piece.groups()
+        closing, tag, attributes, words = piece.groups()[2:]
         if words is not None:
             if not outside:
                 text.append(words)
@@ -129,14 +134,14 @@ def page_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
                 while len(stack) > depth:
                     pop()
             continue
-        ends = _CLOSES.get(tag, {"p"} if tag not in _INLINE else set())
-        for i in range(len(stack) - 1, -1, -1):
+        ends = set() if tag in _INLINE else _CLOSES[tag] if tag == "option" else _CLOSES.get(tag, {"p"}) | {"button", "select"}
+        for i in range(len(stack) - 1, -1, -1) if ends else ():
             if stack[i][0] in ends:
                 while len(stack) > i:
                     pop()
             elif stack[i][0] in _HOLDS:
                 break
-        found = _NAMES.findall(attributes) if attributes.strip() else []
+        found = [x for x in _ATTRIBUTE.findall(attributes) if x[0].lower() in _NAMING] if attributes.strip() else []
         names, roles = (" ".join("".join(x[1:]) for x in found if (x[0].lower() == "role") == role) for role in (False, True))
         kind = "".join(f".{c}" for x in found if x[0].lower() == "class" for c in sorted(re.sub(r"\d+", "", "".join(x[1:])).split()))
         words = _outside_words(tag, names)
@@ -168,16 +173,39 @@ def best_container(blocks: list[tuple[tuple[str, ...], str, int]]) -> tuple[str,
     return ">".join(best), max(1, int(score[best]))
 
 
+def _article_start(blocks: list[tuple[tuple[str, ...], str, int]], first: int, want: tuple[str, ...]) -> int:
+    """Index of the main heading before block ``first``, where the text below ``want`` begins, or ``first`` itself.
+
+    A heading belongs to the text if it stands in a container around it, or if
+    both share one below the page's body; a site's name in a box of its own does not.
+    """
+    for i in range(first - 1, -1, -1):
+        path = blocks[i][0]
+        if path and path[-1].split(".")[0] == "h1":
+            shared = next((n for n, (a, b) in enumerate(zip(path[:-1], want)) if a != b), min(len(path) - 1, len(want)))
+            inner = any(x.split(".")[0] not in ("html", "body") for x in want[:shared])
+            return i if inner or shared == len(path) - 1 else first
+    return first
+
+
 def main_text(page: str | None, winner: str | None) -> str:
-    """Blocks below the winning path, or below the page's own best container if the path is not there."""
+    """Blocks below the winning path, or below the page's own best container if the path is not there.
+
+    Inside an article element all of its blocks count. A main heading that stands
+    before the container belongs to the text, with what follows it up to there.
+    """
     blocks = page_blocks(page or "")
     own = best_container(blocks)
     for path in (winner, own and own[0]):
         if path is not None:
             want = tuple(path.split(">")) if path else ()
-            found = [line for at, line, _ in blocks if at[: len(want)] == want]
-            if found:
-                return "\n\n".join(found)
+            articles = [i for i, x in enumerate(want) if x.split(".")[0] == "article"]
+            want = want[: articles[-1] + 1] if articles else want
+            inside = [i for i, (at, _, _) in enumerate(blocks) if at[: len(want)] == want]
+            if inside:
+                headed = any(blocks[i][0][-1:] and blocks[i][0][-1].split(".")[0] == "h1" for i in inside)
+                start = inside[0] if headed else _article_start(blocks, inside[0], want)
+                return "\n\n".join(blocks[i][1] for i in [*range(start, inside[0]), *inside])
     return ""
 
 

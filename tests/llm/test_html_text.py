@@ -47,3 +47,31 @@ def test_names_alone_do_not_discard_the_article():
         assert main_text(f"<body><div class='{name}'><div>{BODY}</div>{side}</div>", None) == TEXT
     talk = "<div class='comments'><p>" + "I have a lot to say about this. " * 40 + "</p></div>"
     assert main_text(f"<body><div>{BODY}</div>{talk}", None) == TEXT
+
+
+def test_attributes_are_read_one_by_one():
+    for attribute in ("style='overflow:hidden'", "aria-hidden=false", "data-class='sidebar'", 'title="a > b"', "title=don't"):
+        assert main_text(f"<body><div {attribute}>{BODY}</div>", None) == TEXT
+    assert main_text(f"<body><div>{BODY}</div><div hidden><p>no</p></div><div class = 'ad'>no</div>", None) == TEXT
+    assert main_text("<body><p title=don't>One.</p><p title='isn' t>Two.</p>", None) == "One.\n\nTwo."
+
+
+def test_open_buttons_end_at_the_next_block():
+    assert main_text(f"<body><button>Menu<div>{BODY}</div>", None) == TEXT
+    assert main_text(f"<body><select><option>A<option>B<div>{BODY}<button><div>Send</div></button></div>", None) == TEXT
+    assert main_text("<body><p>Press <button>this</button> now.</p>", None) == "Press now."
+
+
+def test_heading_and_introduction_beside_the_text():
+    more = "<p>" + "The article goes on for a while. " * 9 + "</p>"
+    want = "Title\n\nFirst of all.\n\n" + ("The article goes on for a while. " * 9).strip()
+    apart = f"<h1>Title</h1></header><div class='intro'><p>First of all.</p></div><div class='text'>{more}</div>"
+    assert main_text(f"<body><article><header>{apart}</article>", None) == want
+    assert main_text(f"<body><div class='page'><div>{apart.replace('</header>', '</div>')}</div><div class='reader'><p>Nice!</p></div>", None) == want
+    site = f"<body><div class='logo'><h1>My site</h1></div><div class='text'><h2>Title</h2><p>First of all.</p>{more}</div>"
+    assert main_text(site, None) == want
+
+
+def test_long_broken_pages_take_one_pass():
+    for piece in ("<button>", "<p title='", '<a href="x', "<select><option>", "<b =", "<svg /"):
+        main_text(piece * 100_000, None)
