@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,3 +48,8 @@ def first_peak(a: Column) -> Column:
         lambda i: (F.element_at(a, i) > F.element_at(a, i - 1)) & (F.element_at(a, i) > F.element_at(a, i + 1)),
     )
     return F.try_element_at(peaks, F.lit(1))
+
+
+def once(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result(value)`` with ``value`` computed a single time, however often ``result`` uses it."""
+    return F.get(F.transform(F.array(value), result), F.lit(0))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from marquee.functions.arrays import once
 from marquee.plans.common import dataset_tag
 from marquee.session import work_path
 from marquee.sources.tables import read_table, read_table_stream, table_path
@@ -60,33 +61,40 @@ def order_element(trama: Column) -> Column:
     An object is its own candidate; an array offers its elements in order.
     The first candidate with an ``orderDetailsData`` member is chosen.
     """
-    t = F.btrim(trama, F.lit(" \t\r\n"))
-    t = F.when(is_json(t), t)
-    candidates = F.when(t.startswith("{"), F.when(F.json_object_keys(t).isNotNull(), F.array(t))).when(
-        t.startswith("["), F.from_json(t, "array<string>")
-    )
-    with_order = F.filter(candidates, lambda e: F.coalesce(F.array_contains(F.json_object_keys(e), "orderDetailsData"), F.lit(False)))
-    return F.try_element_at(with_order, F.lit(1))
-
-
-def parse_order(trama: Column) -> list[Column]:
-    """Order id, state, contact reference, operation count and amount total of a payload."""
-    element = order_element(trama)
-    details = F.from_json(element, ORDER_ELEMENT)["orderDetailsData"]
-    amounts = F.filter(F.transform(details["operationDatas"], lambda o: o["amount"].try_cast("double")), lambda a: a.isNotNull())
-    return [
-        details["orderId"].try_cast("decimal(38,0)").cast("long").alias("order_id"),
-        F.upper(F.trim(details["orderState"])).alias("order_state"),
-        details["contactReference"].alias("contact_reference"),
-        F.when(element.isNotNull(), F.coalesce(F.size(details["operationDatas"]), F.lit(0))).cast("int").alias("n_operations"),
-        F.when(F.size(amounts) > 0, F.aggregate(amounts, F.lit(0.0), lambda acc, a: acc + a)).alias("total_amount"),
-    ]
+
+    def chosen(t: Column) -> Column:
+        candidates = F.when(t.startswith("{"), F.when(F.json_object_keys(t).isNotNull(), F.array(t))).when(
+            t.startswith("["), F.from_json(t, "array<string>")
+        )
+        with_order = F.filter(candidates, lambda e: F.coalesce(F.array_contains(F.json_object_keys(e), "orderDetailsData"), F.lit(False)))
+        return F.try_element_at(with_order, F.lit(1))
+
+    return once(F.btrim(trama, F.lit(" \t\r\n")), lambda t: once(F.when(is_json(t), t), chosen))
+
+
+def parse_order(trama: Column) -> Column:
+    """Order id, state, contact reference, operation count and amount total of a payload, as one struct."""
+
+    def fields(element: Column) -> Column:
+        return once(F.from_json(element, ORDER_ELEMENT)["orderDetailsData"], lambda details: F.struct(
+            details["orderId"].try_cast("decimal(38,0)").cast("long").alias("order_id"),
+            F.upper(F.trim(details["orderState"])).alias("order_state"),
+            details["contactReference"].alias("contact_reference"),
+            F.when(element.isNotNull(), F.coalesce(F.size(details["operationDatas"]), F.lit(0))).cast("int").alias("n_operations"),
+            total(details["operationDatas"]).alias("total_amount"),
+        ))
+
+    def total(operations: Column) -> Column:
+        amounts = F.filter(F.transform(operations, lambda o: o["amount"].try_cast("double")), lambda a: a.isNotNull())
+        return F.when(F.size(amounts) > 0, F.aggregate(amounts, F.lit(0.0), lambda acc, a: acc + a))
+
+    return once(order_element(trama), fields)
 
 
 def webhook_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per webhook id with the order fields of its payload (NULLs when it has no order)."""
     df = webhooks(spark, data_dir).dropDuplicates(["webhook_id"])
-    parsed = df.select("webhook_id", "received_at", *parse_order(F.col("trama")))
+    parsed = df.select("webhook_id", "received_at", parse_order(F.col("trama")).alias("_order")).select("webhook_id", "received_at", "_order.*")
     # size() of a missing array is -1 in Spark's legacy mode and NULL otherwise; both mean none.
     return parsed.withColumn("n_operations", F.when(F.col("n_operations") < 0, 0).otherwise(F.col("n_operations")))
 
@@ -152,7 +160,8 @@ def order_state_stream(spark: SparkSession, source: str, max_files_per_trigger:
     (received_at, webhook_id), so arrival order never matters.
     """
     raw = read_table_stream(spark, source, "order_webhooks", max_files_per_trigger)
-    parsed = raw.dropDuplicates(["webhook_id"]).select("webhook_id", "received_at", *parse_order(F.col("trama"))[:3])
+    parsed = raw.dropDuplicates(["webhook_id"]).select("webhook_id", "received_at", parse_order(F.col("trama")).alias("_order"))
+    parsed = parsed.select("webhook_id", "received_at", "_order.*")
     return (
         parsed.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
