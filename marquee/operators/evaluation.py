@@ -1,16 +1,15 @@
 """Exact ranking metrics (ROC, AUC, average precision) and classification counts.
 
 Rows are reduced to positive and negative counts per distinct score, and
-cumulative counts in falling score order come from a running sum (windowed
-per group, or the two-pass global prefix sum), so rows sharing a score move
-together and no task sorts the raw rows of the whole table.
+cumulative counts in falling score order come from the two-pass running sum,
+so rows sharing a score move together and no task sorts a whole group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.stats import global_running_sum
@@ -28,17 +27,7 @@ def cumulative_counts(df: DataFrame, label: str | Column, score: str | Column, b
         F.sum(F.when(F.col("_y") == 1, 1).otherwise(0)).cast("long").alias("pos"),
         F.sum(F.when(F.col("_y") == 1, 0).otherwise(1)).cast("long").alias("neg"),
     )
-    if by:
-        w = Window.partitionBy(*by).orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = Window.partitionBy(*by)
-        return counts.select(
-            *by, "score", "pos", "neg",
-            F.sum("pos").over(w).alias("cpos"), F.sum("neg").over(w).alias("cneg"),
-            F.sum("pos").over(whole).alias("P"), F.sum("neg").over(whole).alias("N"),
-        )
-    totals = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).first()
-    c = global_running_sum(counts, ["score"], ["pos", "neg"], ["cpos", "cneg"], descending=True)
-    return c.withColumn("P", F.lit(totals["P"] or 0)).withColumn("N", F.lit(totals["N"] or 0))
+    return global_running_sum(counts, ["score"], ["pos", "neg"], ["cpos", "cneg"], descending=True, by=by, total_col=["P", "N"])
 
 
 def _auc_term() -> Column:

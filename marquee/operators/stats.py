@@ -40,8 +40,10 @@ def global_running_sum(
     descending: bool = False,
     partitions: int | None = None,
     range_key: Column | None = None,
+    by: Sequence[str] = (),
+    total_col: str | Sequence[str] = (),
 ) -> DataFrame:
-    """Adds running sums of ``value_col`` in a total order, across the whole table.
+    """Adds running sums of ``value_col`` in a total order, across the whole table or each group ``by``.
 
     Two passes over ranges of the order: each range sums its rows in order,
     and is shifted by the totals of the ranges before it (one row per range,
@@ -50,7 +52,9 @@ def global_running_sum(
     negated when descending), computed once on the driver and applied by
     binary search, so every branch of the plan, every rerun and every task
     retry puts a row in the same range. Equal keys share a range.
-    ``value_col`` and ``out_col`` may be lists to sum several columns at once.
+    ``value_col`` and ``out_col`` may be lists to sum several columns at once;
+    ``total_col`` names columns for their sums over the whole group. The ranges
+    are those of all groups together, so a dominant group is cut as well.
     """
     values = [value_col] if isinstance(value_col, str) else list(value_col)
     outs = [out_col] if isinstance(out_col, str) else list(out_col)
@@ -64,17 +68,23 @@ def global_running_sum(
     bounds = _range_bounds(keyed, n)
     splits = [-math.inf, *bounds, math.inf]
     ranged = Bucketizer(splits=splits, inputCol="_bk", outputCol="_rs_pid", handleInvalid="keep").transform(keyed).drop("_bk")
-    within = Window.partitionBy("_rs_pid").orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = Window.partitionBy(*by, "_rs_pid").orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.select("*", *[F.sum(v).over(within).alias(f"_rs_local{i}") for i, v in enumerate(values)])
-    totals = ranged.groupBy("_rs_pid").agg(*[F.sum(v).alias(f"_rs_total{i}") for i, v in enumerate(values)])
-    before = Window.orderBy("_rs_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_rs_pid", *[F.coalesce(F.sum(f"_rs_total{i}").over(before), F.lit(0)).alias(f"_rs_offset{i}") for i in range(len(values))]
+    sums = ranged.groupBy(*by, "_rs_pid").agg(*[F.sum(v).alias(f"_rs_total{i}") for i, v in enumerate(values)])
+    before = Window.partitionBy(*by).orderBy("_rs_pid").rowsBetween(Window.unboundedPreceding, -1)
+    totals = [total_col] if isinstance(total_col, str) else list(total_col)
+    offsets = sums.select(
+        F.col("_rs_pid").alias("_rs_at"), *[F.col(c).alias(f"_rs_by{i}") for i, c in enumerate(by)],
+        *[F.coalesce(F.sum(f"_rs_total{i}").over(before), F.lit(0)).alias(f"_rs_offset{i}") for i in range(len(values))],
+        *[F.sum(f"_rs_total{i}").over(Window.partitionBy(*by)).alias(name) for i, name in enumerate(totals)],
     )
-    out = local.join(F.broadcast(offsets), "_rs_pid")
-    for i, name in enumerate(outs):
-        out = out.withColumn(name, F.col(f"_rs_local{i}") + F.col(f"_rs_offset{i}"))
-    return out.drop("_rs_pid", *[f"_rs_local{i}" for i in range(len(values))], *[f"_rs_offset{i}" for i in range(len(values))])
+    same = F.col("_rs_pid") == F.col("_rs_at")
+    for i, c in enumerate(by):
+        same = same & F.col(c).eqNullSafe(F.col(f"_rs_by{i}"))
+    # One row per range, but with groups as many as they are.
+    out = local.join(offsets if by else F.broadcast(offsets), same)
+    sums_out = [(F.col(f"_rs_local{i}") + F.col(f"_rs_offset{i}")).alias(name) for i, name in enumerate(outs)]
+    return out.select(*[c for c in df.columns if c not in outs], *sums_out, *totals)
 
 
 def keyed_running_sum(
@@ -137,15 +147,12 @@ def keyed_running_sum(
     return out.drop("_rk", "_ks_sum", "_ks_cnt", "_ks_pos", "_o_sum", "_o_cnt", "_o_rows")
 
 
-def running_sum(
-    df: DataFrame, by: Sequence[str], order_cols: Sequence[str], value_col: str, out_col: str, descending: bool = False
-) -> DataFrame:
-    """Running sum within groups ``by`` (windowed), or over the whole table when ``by`` is empty."""
-    if not by:
-        return global_running_sum(df, order_cols, value_col, out_col, descending)
-    keys = [F.col(c).desc() if descending else F.col(c).asc() for c in order_cols]
-    w = Window.partitionBy(*by).orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn(out_col, F.sum(value_col).over(w))
+def _ranked_values(df: DataFrame, value: str, by: Sequence[str], weight: str | None) -> DataFrame:
+    """Distinct values with their count and rank span, and ``n``, the size of their group."""
+    size = F.sum(weight) if weight else F.count(F.lit(1))
+    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(size.alias("_cnt"))
+    ranked = global_running_sum(counts, [value], "_cnt", "_hi", by=by, total_col="n")
+    return ranked.withColumn("_lo", F.col("_hi") - F.col("_cnt"))
 
 
 def value_ranks(df: DataFrame, value: str, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
@@ -153,10 +160,7 @@ def value_ranks(df: DataFrame, value: str, by: Sequence[str] = (), weight: str |
 
     ``weight`` names a column of row multiplicities when ``df`` is already counted.
     """
-    size = F.sum(weight) if weight else F.count(F.lit(1))
-    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(size.alias("_cnt"))
-    ranked = running_sum(counts, by, [value], "_cnt", "_hi")
-    return ranked.withColumn("_lo", F.col("_hi") - F.col("_cnt"))
+    return _ranked_values(df, value, by, weight).drop("n")
 
 
 def exact_percentiles(
@@ -167,15 +171,7 @@ def exact_percentiles(
     Returns one row per group with ``n`` and one column per entry of ``probs``.
     ``weight`` names a multiplicity column when the rows are already value counts.
     """
-    ranked = value_ranks(df, value, by, weight)
-    if by:
-        # The ranks are already partitioned by group, so the group size is a window
-        # over the same partitioning (no extra shuffle); NULL group keys stay groups.
-        joined = ranked.withColumn("n", F.sum("_cnt").over(Window.partitionBy(*by)))
-    else:
-        # One group: its size is a single number, taken to the driver as a literal.
-        total = ranked.agg(F.sum("_cnt")).first()[0] or 0
-        joined = ranked.withColumn("n", F.lit(int(total)).cast("long"))
+    joined = _ranked_values(df, value, by, weight)
     aggs = []
     for name, p in probs.items():
         pos = F.lit(float(p)) * (F.col("n") - 1)

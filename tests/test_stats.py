@@ -97,3 +97,12 @@ def test_running_sums_of_an_empty_table(spark):
     none = spark.createDataFrame([], "k long, v long")
     assert keyed_running_sum(none, "k", [F.col("v")], "v", "s").count() == 0
     assert global_running_sum(none, ["v"], "v", "s").count() == 0
+
+
+def test_running_sum_cuts_a_dominant_group(spark):
+    rows = [("a", float(x), 1) for x in range(3000)] + [("b", 5.0, 2), ("b", 1e6, 3), (None, 7.0, 4), (None, None, 5)]
+    df = spark.createDataFrame(rows, "g string, v double, n int").repartition(8)
+    summed = global_running_sum(df, ["v"], "n", "upto", by=["g"], total_col="all")
+    got = {(r.g, r.v): (r.upto, r["all"]) for r in summed.collect()}
+    want = {("a", float(x)): (x + 1, 3000) for x in range(3000)}
+    assert got == want | {("b", 5.0): (2, 5), ("b", 1e6): (5, 5), (None, None): (5, 9), (None, 7.0): (9, 9)}
