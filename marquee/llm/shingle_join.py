@@ -15,8 +15,10 @@ a threshold. The join runs in three steps:
 3. *Components* of the links name the groups.
 
 Equal sets count as one from the start. Blocks too large for one task are
-first cut again with the rarest shingles of each set (any linked pair shares
-one of them), and what is still too large is searched in pairs of parts.
+first cut again with the rarest shingles of each set: any linked pair shares
+one of them, and its sets hold about as many shingles in each of some hash
+classes, which keeps texts apart that only share a passage. What is still too
+large is searched in pairs of parts.
 """
 
 from __future__ import annotations
@@ -46,6 +48,8 @@ SIGNATURE_BYTES = 6
 SHINGLES_PER_PART = 1 << 24
 # Counters of how many sets hold a shingle, and how many of them travel together.
 COUNTERS, PIECE = 1 << 24, 1 << 14
+# Hash classes by which sets are compared before their texts travel, and distances computed at once.
+SHINGLE_CLASSES, AT_ONCE = 128, 1 << 16
 # Sets searched together in one task.
 BLOCK_SETS = 6000
 # Short lists are merged on a heap up to so many ids; longer ones by a merge sort, which gives the same.
@@ -110,14 +114,29 @@ def _name_sets(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["row_key"], pa.array(counts, pa.int64()), pa.array(names, pa.int64())], ["doc_id", "row_key", "n_shingles", "set_id"])
 
 
-def _route(batches: Iterable[pa.RecordBatch], size: int, signatures_of: Callable[[np.ndarray], np.ndarray], parts: int) -> Iterator[pa.RecordBatch]:
-    """Packed signatures by part; one row per part and slice keeps the shuffle close to the raw bytes."""
+def least_signature(items: np.ndarray, signatures: np.ndarray) -> np.ndarray:
+    return signatures.min(keepdims=True) if len(signatures) else np.zeros(1, np.uint64)
+
+
+def class_counts(items: np.ndarray, signatures: np.ndarray) -> np.ndarray:
+    """Size of a set and, up to 255, its shingles in each hash class."""
+    held = np.bincount((items >> np.uint64(9)).astype(np.int64) % SHINGLE_CLASSES, minlength=SHINGLE_CLASSES)
+    return np.r_[np.array([len(items)], np.uint32).view(np.uint8), np.minimum(held, 255).astype(np.uint8)]
+
+
+def _route(
+    batches: Iterable[pa.RecordBatch], size: int, signatures_of: Callable[[np.ndarray], np.ndarray],
+    about: Callable[[np.ndarray, np.ndarray], np.ndarray], parts: int,
+) -> Iterator[pa.RecordBatch]:
+    """Packed signatures by part, with what is told ``about`` each set; one row per part and slice keeps the shuffle close to the raw bytes."""
     for batch in batches:
         sets: dict[int, np.ndarray] = {}
+        told = []
         for items in _texts_to_sets(batch["text"], size):
-            if len(items):
-                sets.setdefault(set_digest(items), signatures_of(items))
-        names = np.fromiter(sets, np.int64, len(sets))
+            if len(items) and (name := set_digest(items)) not in sets:
+                sets[name] = signatures_of(items)
+                told.append(about(items, sets[name]))
+        names, told = np.fromiter(sets, np.int64, len(sets)), np.array(told)
         for at in range(0, len(names), 1 << 16):
             some = list(sets.values())[at : at + (1 << 16)]
             signatures = np.concatenate(some) if some else np.zeros(0, np.uint64)
@@ -131,29 +150,78 @@ def _route(batches: Iterable[pa.RecordBatch], size: int, signatures_of: Callable
                 if len(mine):
                     used, index = np.unique(owner[mine], return_inverse=True)
                     kept = signatures[mine].view(np.uint8).reshape(-1, 8)[:, 8 - SIGNATURE_BYTES :]
-                    rows.append((p, names[at + used].tobytes(), index.astype(np.uint16).tobytes(), kept.tobytes()))
+                    rows.append((p, names[at + used].tobytes(), told[at + used].tobytes(), index.astype(np.uint16).tobytes(), kept.tobytes()))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary(), pa.binary()))], ["part", "names", "owners", "signatures"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 4))], ["part", "names", "about", "owners", "signatures"])
 
 
-def _meet(table: pa.Table) -> pa.Table:
-    """Links each set of a part to the first one with the same signature."""
-    signatures, owners = [], []
-    for names, own, kept in zip(*(table[c].to_pylist() for c in ("names", "owners", "signatures"))):
+def _unpack(table: pa.Table, told: np.dtype) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Signatures of a part, the place of each one's set, and the sets' names and what is told about them."""
+    signatures, owners, all_names, all_told, sets = [], [], [], [], 0
+    for names, about, own, kept in zip(*(table[c].to_pylist() for c in ("names", "about", "owners", "signatures"))):
         wide = np.zeros((len(kept) // SIGNATURE_BYTES, 8), np.uint8)
         wide[:, 8 - SIGNATURE_BYTES :] = np.frombuffer(kept, np.uint8).reshape(-1, SIGNATURE_BYTES)
         signatures.append(wide.view(np.uint64).ravel())
-        owners.append(np.frombuffer(names, np.int64)[np.frombuffer(own, np.uint16)])
-    signature, owner = np.concatenate(signatures), np.concatenate(owners)
-    order = np.argsort(signature, kind="stable")
-    signature, owner = signature[order], owner[order]
-    starts = np.flatnonzero(np.r_[True, signature[1:] != signature[:-1]])
+        owners.append(np.frombuffer(own, np.uint16).astype(np.int64) + sets)
+        all_names.append(np.frombuffer(names, np.int64))
+        all_told.append(np.frombuffer(about, told))
+        sets += len(all_names[-1])
+    return np.concatenate(signatures), np.concatenate(owners), np.concatenate(all_names), np.concatenate(all_told)
+
+
+def _meet(table: pa.Table) -> pa.Table:
+    """Links that join the sets of a part which have a signature in common.
+
+    Near copies share most signatures, in many parts. Sets with the same least
+    signature are linked where that one is; elsewhere one of them stands for all.
+    """
+    signature, owner, names, least = _unpack(table, np.dtype(np.uint64))
+    owner, least = names[owner], least[owner]
+    here = least >> np.uint64(64 - 8 * SIGNATURE_BYTES) == signature >> np.uint64(64 - 8 * SIGNATURE_BYTES)
+    alike = np.where(here, owner.view(np.uint64), least)
+    order = np.lexsort((alike, here, signature))
+    signature, owner, here, alike = signature[order], owner[order], here[order], alike[order]
+    new = np.r_[True, signature[1:] != signature[:-1]]
+    starts = np.flatnonzero(new)
     first = np.repeat(owner[starts], np.diff(np.r_[starts, len(owner)]))
-    apart = first != owner
+    stands = new | np.r_[True, (alike[1:] != alike[:-1]) | (here[1:] != here[:-1])]
+    apart = stands & (first != owner)
     links = np.unique(np.stack([first[apart], owner[apart]], 1), axis=0)
     return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
 
+def _meet_alike(table: pa.Table, threshold: float) -> pa.Table:
+    """Links that join the sets of a part which share a signature and may reach the threshold by their class counts.
+
+    Class counts differ by no more than the sets do. One set of each group of
+    equal signatures is compared with the others at a time. Those closer to it
+    than ``slack`` need no turn of their own, as all they may be linked with lies
+    within the threshold and twice the slack of it.
+    """
+    signature, owner, names, told = _unpack(table, np.dtype([("size", np.uint32), ("held", np.uint8, SHINGLE_CLASSES)]))
+    names, first, place = np.unique(names, return_index=True, return_inverse=True)
+    sizes, held, owner = told["size"][first].astype(np.int64), told["held"][first].astype(np.int16), place[owner]
+    order = np.lexsort((owner, signature))
+    group, owner = signature[order], owner[order]
+    links = [np.zeros(0, np.int64)]
+    while len(owner):
+        new = np.r_[True, group[1:] != group[:-1]]
+        starts = np.flatnonzero(new)
+        pivot = np.repeat(owner[starts], np.diff(np.r_[starts, len(owner)]))[~new]
+        group, owner = group[~new], owner[~new]
+        pairs, at = np.unique(pivot * len(names) + owner, return_inverse=True)
+        a, b = pairs // len(names), pairs % len(names)
+        apart = np.concatenate([np.zeros(0, np.int64), *(np.abs(held[a[i : i + AT_ONCE]] - held[b[i : i + AT_ONCE]]).sum(1) for i in range(0, len(a), AT_ONCE))])
+        slack = sizes[a] * (1 - threshold) / 8
+        # A set within the slack of the pivot may have saturated counts, so its own size bounds what it links with.
+        most = (1 - threshold) / (1 + threshold) * (np.maximum(sizes[a], sizes[b] / threshold) + sizes[b]) + slack
+        links.append(pairs[(apart <= most + 1e-9) & (a != b)])
+        left = (apart > slack)[at]
+        group, owner = group[left], owner[left]
+    links = np.unique(np.concatenate(links))
+    return pa.table({"a": names[links // len(names)], "b": names[links % len(names)]})
+
+
 def divide_skip(ids: np.ndarray, lists: np.ndarray, need: int, mu: float = 0.01) -> tuple[np.ndarray, np.ndarray]:
     """Ids in at least ``need`` of some sorted lists, and the number of lists that hold them.
 
@@ -293,10 +361,11 @@ def rare_shingles(items: np.ndarray, threshold: float, counts: np.ndarray) -> np
     return items[first[held[first] > 1]]
 
 
-def _met_sets(texts: DataFrame, size: int, signatures: Callable[[np.ndarray], np.ndarray], parts: int) -> DataFrame:
+def _met_sets(texts: DataFrame, size: int, signatures: Callable[[np.ndarray], np.ndarray], parts: int, about=least_signature, meet=_meet) -> DataFrame:
     """Blocks of sets that hang together by equal signatures."""
-    routed = texts.select("text").mapInArrow(partial(_route, size=size, signatures_of=signatures, parts=parts), "part int, names binary, owners binary, signatures binary")
-    return connected_components(routed.groupBy("part").applyInArrow(_meet, "a long, b long"))
+    route = partial(_route, size=size, signatures_of=signatures, about=about, parts=parts)
+    routed = texts.select("text").mapInArrow(route, "part int, names binary, about binary, owners binary, signatures binary")
+    return connected_components(routed.groupBy("part").applyInArrow(meet, "a long, b long"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_sets: int = BLOCK_SETS) -> DataFrame:
@@ -330,7 +399,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
     large = met.join(sizes.where(F.col("sets") > block_sets).select("block"), "block").drop("block")
     if not large.isEmpty():
         rare = partial(rare_shingles, threshold=threshold, counts=shingle_counts(large, shingle_words))
-        again = _met_sets(large, shingle_words, rare, parts).select(F.col("node").alias("set_id"), F.col("component").alias("block"))
+        # Class counts travel to every part in which a set has shingles, so there are no more parts than the data need.
+        few = max(spark.sparkContext.defaultParallelism, shingled // SHINGLES_PER_PART)
+        alike = lambda table: _meet_alike(table, threshold)
+        again = _met_sets(large, shingle_words, rare, few, class_counts, alike).select(F.col("node").alias("set_id"), F.col("component").alias("block"))
         sizes = again.groupBy("block").agg(F.ceil(F.count("*") / block_sets).cast("int").alias("of"))
         small = small.unionByName(large.join(again, "set_id").join(sizes, "block").select("set_id", "block", "text", "of"))
     part = F.pmod(F.col("set_id"), F.col("of")).cast("int")

@@ -2,12 +2,13 @@
 
 import random
 import re
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from marquee.llm.shingle_join import linked_sets, near_duplicate_groups, one_per_group, set_signatures
+from marquee.llm.shingle_join import _meet, _meet_alike, _route, class_counts, least_signature, linked_sets, near_duplicate_groups, one_per_group, set_signatures
 from marquee.llm.words import hashed_words, shingles, text_slices
 
 
@@ -99,6 +100,37 @@ def test_groups_equal_brute_force(spark, size, threshold, block):
     assert sorted(map(tuple, got.collect()), key=str) == brute_components(rows, size, threshold)
 
 
+def links_of(texts, about, meet, parts=40):
+    """All links between texts, part by part as the tasks find them."""
+    batch = pa.record_batch({"text": texts})
+    routed = pa.Table.from_batches(_route([batch], 3, partial(set_signatures, threshold=0.8), about, parts))
+    met = [meet(routed.filter(pa.array([q == p for q in routed["part"].to_pylist()]))) for p in sorted(set(routed["part"].to_pylist()))]
+    return [link for table in met for link in zip(*table.to_pydict().values())]
+
+
+def joined(links):
+    group = {n: n for link in links for n in link}
+    for a, b in links:
+        group = {n: group[b] if g == group[a] else g for n, g in group.items()}
+    return sorted(list(group.values()).count(g) for g in set(group.values()))
+
+
+def test_near_copies_do_not_meet_again_in_every_part():
+    words = [f"w{i}" for i in range(300)]
+    texts = [" ".join([*words[:i], "other", *words[i + 1 :]]) for i in range(0, 300, 10)]
+    links = links_of(texts, least_signature, _meet)
+    assert joined(links) == [30]
+    assert len(links) < 30 * 40 / 3
+
+
+def test_a_shared_passage_alone_joins_no_texts():
+    passage = [f"p{i}" for i in range(90)]
+    texts = [" ".join([*passage, *(f"w{t}-{i}" for i in range(210))]) for t in range(20)]
+    texts += [f"{t} end" for t in texts[:5]]
+    assert joined(links_of(texts, least_signature, _meet)) == [25]
+    assert joined(links_of(texts, class_counts, partial(_meet_alike, threshold=0.8))) == [2] * 5
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
