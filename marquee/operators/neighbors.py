@@ -42,6 +42,27 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(total)
 
 
+def _candidates(q: np.ndarray, r: np.ndarray, k: int, left_out: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs (row of q, row of r) that may be among the k nearest, with their distances.
+
+    A matrix product gives all squared distances up to rounding; only pairs
+    within that rounding of the k-th smallest are measured exactly.
+    """
+    squares = (r**2).sum(1)
+    own = (q**2).sum(1)
+    rough = own[:, None] + squares - 2 * (q @ r.T)
+    if left_out is not None:
+        rough[left_out] = np.inf
+    bound = np.partition(rough, min(k, len(r)) - 1, axis=1)[:, min(k, len(r)) - 1]
+    row, col = np.nonzero(rough <= (bound + 1e-14 * (q.shape[1] + 8) * (own + squares.max()))[:, None])
+    total = np.zeros(len(row))
+    for x, y in zip(q.T, r.T):
+        total += (x[row] - y[col]) ** 2
+    if left_out is not None:
+        total[left_out[row, col]] = np.inf
+    return row, col, np.sqrt(total)
+
+
 def _to_pivot(batches: Iterable[pa.RecordBatch], pivots: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         cells, offsets = [np.zeros(0, np.int64)], [np.zeros(0)]
@@ -76,16 +97,14 @@ def _nearest(queries: pa.Table, rows: pa.Table, k: int, exclude_self: bool) -> p
         r, rids = r[by_id], rids[by_id]
         step = max(1, AT_ONCE // len(rids))
         for at in range(0, len(q), step):
-            d = _distances(q[at : at + step], r)
-            if exclude_self:
-                d[qids[at : at + step, None] == rids] = np.inf
-            # Rows are in order of their ids, so a stable sort leaves ties to the smaller id.
-            order = np.argsort(d, axis=1, kind="stable")[:, :k]
-            best = np.take_along_axis(d, order, 1)
-            row, place = np.nonzero(best < np.inf)
-            out[0].append(qids[at : at + step][row])
-            out[1].append(rids[order[row, place]])
-            out[2].append(best[row, place])
+            row, col, d = _candidates(q[at : at + step], r, k, qids[at : at + step, None] == rids if exclude_self else None)
+            # Rows are in order of their ids, so ties go to the smaller id.
+            order = np.lexsort((col, d, row))
+            row, col, d = row[order], col[order], d[order]
+            nearest = (np.arange(len(row)) - np.searchsorted(row, row) < k) & (d < np.inf)
+            out[0].append(qids[at : at + step][row[nearest]])
+            out[1].append(rids[col[nearest]])
+            out[2].append(d[nearest])
     return pa.table([np.concatenate(c) for c in out], [c.split()[0] for c in _FOUND.split(", ")])
 
 

@@ -42,3 +42,13 @@ def test_few_rows_and_none(spark):
     assert sorted((x.qid, x.rid) for x in exact_knn(q, r, 5, exclude_self=True).collect()) == [(1, 7), (2, 1), (2, 7)]
     assert exact_knn(q, r.where("false"), 5).count() == 0
     assert exact_knn(q.where("false"), r, 5).count() == 0
+
+
+def test_few_pairs_are_measured_exactly():
+    rng = np.random.default_rng(2)
+    q, r = rng.normal(50, 1, (40, 16)), rng.normal(50, 1, (900, 16))
+    row, col, distance = neighbors._candidates(q, r, 5, None)
+    every = neighbors._distances(q, r)
+    assert (distance == every[row, col]).all()
+    assert set(zip(*np.nonzero(every <= np.sort(every, 1)[:, 4:5]))) <= set(zip(row, col))
+    assert len(row) < 40 * 10
