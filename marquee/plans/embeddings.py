@@ -9,10 +9,8 @@ from __future__ import annotations
 
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
-    LinearSVC,
     MultilayerPerceptronClassificationModel,
     MultilayerPerceptronClassifier,
-    OneVsRest,
     RandomForestClassifier,
 )
 from pyspark.ml.feature import PCA, StandardScaler
@@ -21,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.neighbors import exact_knn
-from marquee.operators.networks import mlp_layers, random_fourier_features, score_dense
+from marquee.operators.networks import mlp_layers, score_dense
+from marquee.operators.training import KernelMargins, spread
 from marquee.sources.tables import read_table
 
 TEST_MODULUS = 5
@@ -124,16 +123,17 @@ def embedding_svm_classifier(spark: SparkSession, data_dir: str, n_features: int
     """One-against-rest linear SVMs on random Fourier features of an RBF kernel; the largest margin wins.
 
     The kernel width follows the usual default 1 / (dimension x variance of
-    all feature values), computed over the training rows.
+    all feature values), computed over the training rows. All labels are
+    trained together, and the features are computed in each pass: stored, they
+    would take far more room than the images' own.
     """
     rows = labelled_images(spark, data_dir)
     d, _ = _shape(rows)
     var = rows.where("not is_test").select(F.explode("vec").alias("x")).agg(F.var_pop("x")).first()[0] or 1.0
-    mapped = rows.withColumn("features", array_to_vector(random_fourier_features(F.col("vec"), d, n_features, 1.0 / (d * var), SEED)))
-    mapped = mapped.withColumn("label_d", F.col("label").cast("double")).cache()
-    ovr = OneVsRest(classifier=LinearSVC(maxIter=50, regParam=1e-3), featuresCol="features", labelCol="label_d", parallelism=8)
-    model = ovr.fit(mapped.where("not is_test"))
-    return model.transform(mapped.where("is_test")).select("image_id", "label", F.col("prediction").cast("int").alias("prediction"))
+    train = spread(rows.where("not is_test"), "image_id")
+    labels = sorted(r.label for r in train.select("label").distinct().collect())
+    model = KernelMargins(d, n_features, 1.0 / (d * var), SEED, labels).fit(train, max_iter=50, penalty=1e-3)
+    return rows.where("is_test").select("image_id", "label", "vec").mapInArrow(model.predict, "image_id long, label int, prediction int")
 
 
 def score_dense_network(spark: SparkSession, data_dir: str, top_k: int = 3) -> DataFrame:
