@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from marquee.operators.sampling import hash_positions
-from marquee.operators.stats import exact_percentiles, global_running_sum, keyed_running_sum, pairwise_correlations
+from marquee.operators.stats import exact_percentiles, global_running_sum, keyed_running_sum, mahalanobis_outliers, pairwise_correlations
 from pyspark.sql import functions as F
 
 
@@ -106,3 +106,19 @@ def test_running_sum_cuts_a_dominant_group(spark):
     got = {(r.g, r.v): (r.upto, r["all"]) for r in summed.collect()}
     want = {("a", float(x)): (x + 1, 3000) for x in range(3000)}
     assert got == want | {("b", 5.0): (2, 5), ("b", 1e6): (5, 5), (None, None): (5, 9), (None, 7.0): (9, 9)}
+
+
+def test_robust_centre_settles_on_rows_of_many_tasks(spark, monkeypatch):
+    """Sums of several tasks differ in their last digits from step to step; the steps must end all the same."""
+    scale = [F.exp(F.randn(seed=i) * 2 + 10) for i in range(3)]
+    rows = spark.range(0, 60_000, 1, 8).select(scale[0].alias("a"), (scale[0] + scale[1]).alias("b"), scale[2].alias("c"))
+    inverse, steps = np.linalg.pinv, []
+
+    def counted(cov):
+        steps.append(1)
+        assert len(steps) < 20
+        return inverse(cov)
+
+    monkeypatch.setattr(np.linalg, "pinv", counted)
+    out = mahalanobis_outliers(rows, ["a", "b", "c"])
+    assert out.where("is_outlier").count() == 600
