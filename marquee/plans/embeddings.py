@@ -90,10 +90,11 @@ def embedding_pca(spark: SparkSession, data_dir: str, variance: float = 0.95) ->
 
 
 def fit_mlp(train: DataFrame, n_in: int, n_classes: int) -> MultilayerPerceptronClassificationModel:
+    """A network trained on all cores, however few files the rows came from; ``train`` starts with its key column."""
     mlp = MultilayerPerceptronClassifier(
         featuresCol="features", labelCol="label_d", layers=[n_in, HIDDEN_UNITS, n_classes], maxIter=300, seed=SEED, blockSize=128
     )
-    return mlp.fit(train)
+    return mlp.fit(spread(train, train.columns[0]))
 
 
 def _shape(rows: DataFrame) -> tuple[int, int]:

@@ -79,3 +79,9 @@ def test_random_features_approximate_rbf_kernel(spark, gamma):
     approx = np.array([[z[i] @ z[j] for j in range(20)] for i in range(20)])
     exact = np.exp(-gamma * ((pts[:, None] - pts[None]) ** 2).sum(-1))
     assert np.abs(approx - exact).max() < 0.1
+
+
+def test_network_trains_on_all_cores(spark, monkeypatch):
+    monkeypatch.setattr(embeddings.MultilayerPerceptronClassifier, "fit", lambda _, rows: rows.rdd.getNumPartitions())
+    one_file = spark.range(20_000).coalesce(1)
+    assert embeddings.fit_mlp(one_file, 2, 2) == min(4, spark.sparkContext.defaultParallelism)
