@@ -190,9 +190,29 @@ def _meet(table: pa.Table) -> pa.Table:
     return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
 
+def _join(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of those links (a, b) that join what hangs apart, and the new ``root`` of every node."""
+    up, used = root.tolist(), []
+    open_ = np.flatnonzero(root[a] != root[b])
+    for i, x, y in zip(open_.tolist(), a[open_].tolist(), b[open_].tolist()):
+        while up[x] != x:
+            up[x] = x = up[up[x]]
+        while up[y] != y:
+            up[y] = y = up[up[y]]
+        if x != y:
+            up[max(x, y)] = min(x, y)
+            used.append(i)
+    root = np.array(up, np.int64)
+    while (root[root] != root).any():
+        root = root[root]
+    return np.array(used, np.int64), root
+
+
 def _meet_alike(table: pa.Table, threshold: float) -> pa.Table:
     """Links that join the sets of a part which share a signature and may reach the threshold by their class counts.
 
+    There are fewer links than sets: what hangs together already gets no more.
+
     Class counts differ by no more than the sets do. One set of each group of
     equal signatures is compared with the others at a time. Those closer to it
     than ``slack`` need no turn of their own, as all they may be linked with lies
@@ -203,7 +223,7 @@ def _meet_alike(table: pa.Table, threshold: float) -> pa.Table:
     sizes, held, owner = told["size"][first].astype(np.int64), told["held"][first].astype(np.int16), place[owner]
     order = np.lexsort((owner, signature))
     group, owner = signature[order], owner[order]
-    links = [np.zeros(0, np.int64)]
+    links, root = [np.zeros(0, np.int64)], np.arange(len(names))
     while len(owner):
         new = np.r_[True, group[1:] != group[:-1]]
         starts = np.flatnonzero(new)
@@ -215,10 +235,18 @@ def _meet_alike(table: pa.Table, threshold: float) -> pa.Table:
         slack = sizes[a] * (1 - threshold) / 8
         # A set within the slack of the pivot may have saturated counts, so its own size bounds what it links with.
         most = (1 - threshold) / (1 + threshold) * (np.maximum(sizes[a], sizes[b] / threshold) + sizes[b]) + slack
-        links.append(pairs[(apart <= most + 1e-9) & (a != b)])
+        near = pairs[apart <= most + 1e-9]
+        used, root = _join(root, near // len(names), near % len(names))
+        links.append(near[used])
         left = (apart > slack)[at]
         group, owner = group[left], owner[left]
-    links = np.unique(np.concatenate(links))
+        if len(owner):
+            # Sets of one signature that all hang together have nothing left to join.
+            starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
+            whole = np.minimum.reduceat(root[owner], starts) == np.maximum.reduceat(root[owner], starts)
+            left = ~np.repeat(whole, np.diff(np.r_[starts, len(owner)]))
+            group, owner = group[left], owner[left]
+    links = np.concatenate(links)
     return pa.table({"a": names[links // len(names)], "b": names[links % len(names)]})
 
 

@@ -131,6 +131,14 @@ def test_a_shared_passage_alone_joins_no_texts():
     assert joined(links_of(texts, class_counts, partial(_meet_alike, threshold=0.8))) == [2] * 5
 
 
+def test_sets_that_hang_together_get_fewer_links_than_there_are_sets():
+    words = [f"w{i}" for i in range(300)]
+    texts = [" ".join([*words[: 7 * t], *(f"other{t}-{i}" for i in range(20)), *words[7 * t + 20 :]]) for t in range(40)]
+    links = links_of(texts, class_counts, partial(_meet_alike, threshold=0.8), parts=1)
+    assert joined(links) == [40]
+    assert len(links) == 39
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
