@@ -7,12 +7,9 @@ are widened to double arrays, or to MLlib vectors for the MLlib models.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import (
-    DecisionTreeClassifier,
-    MultilayerPerceptronClassificationModel,
-    MultilayerPerceptronClassifier,
-    RandomForestClassifier,
-)
+from functools import partial
+
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
 from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +18,7 @@ from pyspark.sql import functions as F
 from marquee.operators.neighbors import exact_knn
 from marquee.operators.networks import mlp_layers, score_dense
 from marquee.operators.training import KernelMargins, spread
+from marquee.operators.trees import BINS, Forest, bin_edges, pack_rows, quantiles
 from marquee.sources.tables import read_table
 
 TEST_MODULUS = 5
@@ -111,12 +109,17 @@ def embedding_mlp_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A decision tree and a random forest (depth up to 30) on image features: rows and accuracy per split."""
-    rows = with_features(labelled_images(spark, data_dir))
+    """A decision tree and a random forest (200 trees), depth up to 30, on image features: rows and accuracy per split."""
+    rows = labelled_images(spark, data_dir)
+    d, c = _shape(rows)
     train = rows.where("not is_test")
-    tree = DecisionTreeClassifier(featuresCol="features", labelCol="label_d", maxDepth=30, seed=SEED).fit(train)
-    forest = RandomForestClassifier(featuresCol="features", labelCol="label_d", numTrees=200, maxDepth=30, seed=SEED).fit(train)
-    parts = [split_accuracy(m.transform(rows)).select(F.lit(name).alias("model"), "*") for name, m in (("tree", tree), ("forest", forest))]
+    edges = bin_edges(list(train.agg(*quantiles("vec", d, BINS - 1)).first()))
+    blocks = spread(rows, "image_id").select("vec", "label", "is_test").mapInArrow(partial(pack_rows, edges=edges), "block long, bins binary, y binary, test binary").persist()
+    n = train.count()
+    parts = [
+        split_accuracy(Forest(trees, d, c, depth=30, seed=SEED).fit_predict(blocks, n)).select(F.lit(name).alias("model"), "*")
+        for name, trees in (("tree", 1), ("forest", 200))
+    ]
     return parts[0].unionByName(parts[1])
 
 
