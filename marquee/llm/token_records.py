@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from marquee.session import work_path
 from marquee.sources.tables import read_table
 
-CACHED_WORDS = 1_000_000
+# Words kept by a worker, some 200 bytes each; its memory stays taken when other work follows.
+CACHED_WORDS = 600_000
 # A call of the tokenizer costs about as much as a hundred words, so texts are encoded in groups.
 TEXTS_AT_ONCE = 200
 # New words go to the tokenizer as one text, this mark between them, so its fixed cost is paid once.
@@ -74,6 +75,7 @@ class Encoder:
         self.end = end_id.to_bytes(self.width, "little")
         self.mark = self.tokenizer.encode(WORD_MARK, add_special_tokens=False).ids
         self.known: dict[str, bytes] = {}
+        self.again: set[str] = set()
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         kind = f"<u{self.width}"
@@ -88,10 +90,13 @@ class Encoder:
     def __call__(self, texts: list[str]) -> list[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
         words = set().union(*split)
+        old = words.intersection(self.known)
+        self.again |= old
+        if len(self.known) + len(words) - len(old) > CACHED_WORDS:
+            # Most words are met in one group of texts only; those met again are worth their place.
+            kept = self.again if len(self.again) < CACHED_WORDS // 2 else old
+            self.known, self.again = {w: self.known[w] for w in kept}, set()
         new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = list(words)
         for at in range(0, len(new), WORDS_AT_ONCE):
             some = new[at : at + WORDS_AT_ONCE]
             self.known.update(zip(some, self._encode_words(some)))

@@ -8,7 +8,8 @@ import zlib
 import pytest
 from tokenizers import Tokenizer
 
-from marquee.llm.token_records import default_tokenizer, frame, read_frame, read_record, read_token_records, write_token_records
+from marquee.llm import token_records
+from marquee.llm.token_records import Encoder, default_tokenizer, frame, read_frame, read_record, read_token_records, write_token_records
 
 TEXTS = [
     (3, "Hello World, it's  GREAT\n\nnée\tcafé"), (1, None), (2, ""), (9, "\x1c odd \x85 blanks here 　 x\r\n"), (None, "no id"), (9, "a <|endoftext|> inside"),
@@ -48,3 +49,17 @@ def test_empty_table(spark):
     folder = tempfile.mkdtemp(prefix="records-")
     index = write_token_records(spark.createDataFrame([], "doc_id long, text string"), folder, default_tokenizer(), 2)
     assert read_token_records(index, folder).count() == 0
+
+
+def test_a_full_word_cache_keeps_the_words_met_again(monkeypatch):
+    monkeypatch.setattr(token_records, "CACHED_WORDS", 20)
+    encode, whole = Encoder(default_tokenizer(), 2), Tokenizer.from_file(default_tokenizer())
+    for i in range(12):
+        text = " ".join(["the", "same", *(f"new{i}x{j}" for j in range(5))])
+        ids = [*whole.encode(text, add_special_tokens=False).ids, 2]
+        assert encode([text]) == [struct.pack(f"<{len(ids)}{'H' if encode.width == 2 else 'I'}", *ids)]
+        assert len(encode.known) <= 20 and {"the", "same"} <= set(encode.known)
+    sent = []
+    monkeypatch.setattr(encode, "_encode_words", lambda words: sent.extend(words) or [b""] * len(words))
+    encode(["the same " + " ".join(f"last{j}" for j in range(16))])
+    assert not {"the", "same"} & set(sent)
